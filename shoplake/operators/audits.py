@@ -61,3 +61,45 @@ def orphan_order_customers(orders: DataFrame, customers: DataFrame) -> DataFrame
                                F.max("created_at").alias("last_order_at")))
     orphans = per_customer.join(customers.select("customer_id"), "customer_id", "left_anti")
     return orphans.select("customer_id", "orders", dollars("__cents").alias("revenue"), "last_order_at")
+
+
+# Reference SQL (DuckDB, over the input tables as views).
+def _reference_sql():
+    from .orders import CURRENT_ORDERS_SQL, _LANDED_ROWS_SQL
+    from ..sources.extracts import CURRENT_CUSTOMERS_SQL
+    w = f"WITH current_orders AS ({CURRENT_ORDERS_SQL}) "
+    cols = ", ".join(_VERSION_COLUMNS)
+    dup = f"""
+SELECT order_id, count(*) AS deliveries, count(DISTINCT ({cols})) AS versions,
+  min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+  count(DISTINCT ({cols})) > 1 AS changed
+FROM order_feed WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+    late = f"""
+SELECT CAST(created_at AS DATE) AS order_date, count(*) AS messages, count_if(lag > 3600) AS late_messages,
+  max(lag) AS max_lag_seconds
+FROM (SELECT created_at, CAST(floor(date_diff('microsecond', created_at, timezone('UTC', received_at))
+                                    / 1000000.0) AS BIGINT) AS lag
+      FROM ({_LANDED_ROWS_SQL}) l WHERE message_id IN (SELECT message_id FROM order_feed
+                                                         WHERE created_at IS NOT NULL)) t
+GROUP BY 1
+"""
+    c = "CAST(round({} * 100) AS BIGINT)"
+    recon = w + f"""
+SELECT order_id, total_amount, e / 100.0 AS expected_total, is_fraud_suspect
+FROM (SELECT *, greatest(500, {c.format('subtotal')} - {c.format('discount')} + {c.format('tax')}
+                              + {c.format('shipping')}) AS e FROM current_orders) t
+WHERE {c.format('total_amount')} <> e
+"""
+    orphan = w + f"""
+SELECT customer_id, count(*) AS orders,
+  CAST(sum({c.format('total_amount')}) AS BIGINT) / 100.0 AS revenue, max(created_at) AS last_order_at
+FROM current_orders WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM ({CURRENT_CUSTOMERS_SQL}) cc WHERE customer_id IS NOT NULL)
+GROUP BY 1
+"""
+    return dup, late, recon, orphan
+
+
+(DUPLICATE_ORDER_REPORT_SQL, LATE_ARRIVAL_REPORT_SQL, ORDER_TOTAL_RECONCILIATION_SQL,
+ ORPHAN_ORDER_CUSTOMERS_SQL) = _reference_sql()

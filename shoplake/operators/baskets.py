@@ -50,3 +50,30 @@ def price_orders(orders_with_items: DataFrame) -> DataFrame:
                        F.col("__sub") - F.col("__disc") + F.col("__tax") + F.col("__ship"))
     return priced.select("order_id", dollars("__sub").alias("subtotal"), dollars("__tax").alias("tax"),
                          dollars("__ship").alias("shipping"), dollars(total).alias("total_amount"))
+
+
+# Reference SQL (DuckDB, over the input tables as views).
+def _reference_sql():
+    from .orders import _LANDED_ROWS_SQL
+    keyed = (f"SELECT l.order_id, l.discount, f.items FROM ({_LANDED_ROWS_SQL}) l JOIN order_feed f "
+             f"USING (message_id) QUALIFY row_number() OVER (PARTITION BY l.order_id ORDER BY message_id DESC) = 1")
+    baskets = f"""
+SELECT order_id, CAST(coalesce(len(items), 0) AS INTEGER) AS item_count,
+  CAST(coalesce(list_sum(list_transform(items, lambda x: coalesce(x.quantity, 0))), 0) AS BIGINT) AS total_units,
+  CASE WHEN items[1].category <> '' THEN items[1].category ELSE 'General' END AS primary_category
+FROM ({keyed}) k
+"""
+    line = "coalesce(CAST(round(x.unit_price * 100) AS BIGINT) * x.quantity, 0)"
+    priced = f"""
+SELECT order_id, s / 100.0 AS subtotal, t / 100.0 AS tax, h / 100.0 AS shipping,
+  greatest(500, s - CAST(round(discount * 100) AS BIGINT) + t + h) / 100.0 AS total_amount
+FROM (SELECT order_id, discount, s, CAST(round(s / 10.0) AS BIGINT) AS t,
+        CASE WHEN s > 10000 THEN 0 ELSE 999 END AS h
+      FROM (SELECT order_id, discount,
+              CAST(list_sum(list_transform(items, lambda x: {line})) AS BIGINT) AS s
+            FROM ({keyed}) k WHERE len(items) > 0) a) b
+"""
+    return baskets, priced
+
+
+ASSEMBLE_BASKETS_SQL, PRICE_ORDERS_SQL = _reference_sql()

@@ -63,3 +63,40 @@ def session_summary(landed: DataFrame) -> DataFrame:
                        F.count_if(F.col("event_type") == "add_to_cart").alias("cart_adds"),
                        F.coalesce(F.sum("duration_seconds"), F.lit(0)).cast("long")
                         .alias("total_duration_seconds")))
+
+
+# Reference SQL (DuckDB, over the input tables as views).
+LAND_CLICK_EVENTS_SQL = """
+SELECT message_id, received_at, event_id, session_id, customer_id, event_type, product_id, category, page_url,
+  duration_seconds, device, country, timezone('UTC', try_cast(event_timestamp AS TIMESTAMPTZ)) AS event_time,
+  CAST(timezone('UTC', try_cast(event_timestamp AS TIMESTAMPTZ)) AS DATE) AS event_date
+FROM click_feed
+"""
+_FIRSTS = (f"firsts AS (SELECT * FROM ({LAND_CLICK_EVENTS_SQL}) l "
+           f"QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY message_id) = 1)")
+CLICK_DAILY_ACTIVITY_SQL = f"""
+WITH {_FIRSTS}
+SELECT event_date, event_type, count(*) AS events, count(DISTINCT session_id) AS sessions,
+  count(DISTINCT customer_id) AS customers FROM firsts GROUP BY 1, 2
+"""
+SESSION_SUMMARY_SQL = f"""
+WITH {_FIRSTS}
+SELECT session_id, min(customer_id) AS customer_id, count(*) AS events, min(event_time) AS first_event_at,
+  max(event_time) AS last_event_at, count_if(event_type = 'product_view') AS product_views,
+  count_if(event_type = 'add_to_cart') AS cart_adds,
+  CAST(coalesce(sum(duration_seconds), 0) AS BIGINT) AS total_duration_seconds
+FROM firsts WHERE session_id IS NOT NULL GROUP BY 1
+"""
+
+
+def _enrich_sql() -> str:
+    from ..sources.extracts import CURRENT_PRODUCTS_SQL
+    return f"""
+SELECT c.message_id, c.event_id, c.product_id, p.category AS catalog_category,
+  CASE WHEN p.category IS NOT NULL
+       THEN '/shop/' || replace(lower(p.category), ' ', '-') || '/' || c.product_id END AS shop_url
+FROM click_feed c LEFT JOIN ({CURRENT_PRODUCTS_SQL}) p ON c.product_id = p.product_id
+"""
+
+
+ENRICH_CLICKS_SQL = _enrich_sql()

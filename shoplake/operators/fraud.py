@@ -123,3 +123,37 @@ def cross_border_risk(orders: DataFrame, clicks: DataFrame | None = None) -> Dat
                    .select("order_id", "customer_id", "city", "country", "city_country", "click_country",
                            "city_mismatch", "click_mismatch", "total_amount", "is_fraud_suspect",
                            "created_at"))
+
+
+# Reference SQL (DuckDB, over the input tables as views).
+def _reference_sql():
+    from .orders import CURRENT_ORDERS_SQL, FEED_CLOCK_SQL
+    from .staging import STG_ORDERS_SQL
+    with_current = f"WITH current_orders AS ({CURRENT_ORDERS_SQL}) "
+    high = (f"SELECT 'ALT-HIGH-' || order_id AS alert_id, order_id, customer_id, total_amount, "
+            f"'HIGH_TRANSACTION_VALUE' AS alert_type, CAST(0.85 AS DOUBLE) AS risk_score, 'HIGH' AS severity, "
+            f"{FEED_CLOCK_SQL} AS detected_at FROM current_orders WHERE total_amount >= 2000")
+    repeat = ("SELECT customer_id, count(*) AS orders FROM current_orders WHERE customer_id IS NOT NULL "
+              "GROUP BY 1 HAVING count(*) >= 3")
+    velo = (f"SELECT 'ALT-VELO-' || order_id AS alert_id, order_id, customer_id, total_amount, "
+            f"'VELOCITY_BURST' AS alert_type, CAST(0.75 AS DOUBLE) AS risk_score, 'MEDIUM' AS severity, "
+            f"{FEED_CLOCK_SQL} AS detected_at FROM current_orders "
+            f"WHERE is_fraud_suspect AND customer_id IN (SELECT customer_id FROM ({repeat}) r)")
+    alerts = f"{with_current}{high} UNION ALL {velo}"
+    monitoring = f"""
+SELECT order_id, customer_id, total_amount_usd, payment_method, country, city, ip_address, device,
+  coalesce(fraud_reason, 'HIGH_VALUE_THRESHOLD') AS fraud_reason,
+  CASE WHEN total_amount_usd >= 4000 THEN 'CRITICAL' WHEN total_amount_usd >= 2000 THEN 'HIGH'
+       ELSE 'MEDIUM' END AS risk_severity, created_at AS incident_time
+FROM ({STG_ORDERS_SQL}) s WHERE is_fraud_suspect OR total_amount_usd >= 2000
+"""
+    summary = (f"WITH a AS ({alerts}) SELECT count(*) AS total_alerts, "
+               f"count_if(severity = 'HIGH') AS high_severity_alerts FROM a")
+    latest = (f"WITH a AS ({alerts}) SELECT CAST(row_number() OVER (ORDER BY detected_at DESC, alert_id) AS INTEGER)"
+              f" AS position, alert_id, order_id, customer_id, total_amount, alert_type, severity, detected_at "
+              f"FROM a ORDER BY detected_at DESC, alert_id LIMIT 10")
+    return (with_current + high, with_current + repeat, with_current + velo, alerts, monitoring, summary, latest)
+
+
+(HIGH_VALUE_ALERTS_SQL, REPEAT_CUSTOMERS_SQL, VELOCITY_ALERTS_SQL, FRAUD_ALERTS_SQL, FCT_FRAUD_MONITORING_SQL,
+ ALERT_SUMMARY_SQL, LATEST_ALERTS_SQL) = _reference_sql()

@@ -114,3 +114,54 @@ def add_default_column(df: DataFrame, name: str = "primary_category",
     if name in df.columns:
         return df.withColumn(name, F.coalesce(F.col(name), F.lit(default)))
     return df.withColumn(name, F.lit(default))
+
+
+# Reference SQL (DuckDB, over the input tables as views) for the landing rules.
+_LANDED_ROWS_SQL = """
+SELECT message_id, received_at, order_id, customer_id,
+  coalesce(item_count, 1) AS item_count,
+  CASE WHEN primary_category <> '' THEN primary_category
+       WHEN items[1].category <> '' THEN items[1].category
+       ELSE 'General' END AS primary_category,
+  coalesce(subtotal, 0.0) AS subtotal, coalesce(discount, 0.0) AS discount,
+  coalesce(tax, 0.0) AS tax, coalesce(shipping, 0.0) AS shipping,
+  coalesce(total_amount, 0.0) AS total_amount,
+  coalesce(payment_method, 'credit_card') AS payment_method, coalesce(currency, 'USD') AS currency,
+  coalesce(city, '') AS city, coalesce(country, '') AS country, coalesce(device, '') AS device,
+  coalesce(ip_address, '') AS ip_address, coalesce(is_fraud_suspect, false) AS is_fraud_suspect,
+  coalesce(fraud_reason, '') AS fraud_reason, coalesce(order_status, 'COMPLETED') AS order_status,
+  coalesce(created_ts, date_trunc('second', timezone('UTC', received_at))) AS created_at
+FROM (SELECT *, coalesce(try_strptime(created_at, '%Y-%m-%d %H:%M:%S'),
+                         try_strptime(created_at, '%Y-%m-%dT%H:%M:%S')) AS created_ts
+      FROM order_feed) f
+WHERE order_id IS NOT NULL AND (created_at IS NULL OR created_ts IS NOT NULL)
+"""
+
+_NINETEEN = ("order_id, customer_id, item_count, primary_category, subtotal, discount, tax, shipping, "
+             "total_amount, payment_method, currency, city, country, device, ip_address, is_fraud_suspect, "
+             "fraud_reason, order_status, created_at")
+
+CURRENT_ORDERS_SQL = f"""
+SELECT {_NINETEEN} FROM ({_LANDED_ROWS_SQL}) landed
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY message_id DESC) = 1
+"""
+
+LANDED_ORDERS_SQL = f"""
+SELECT {_NINETEEN.replace('created_at', "strftime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at")},
+  CAST(year(timezone('UTC', received_at)) AS INTEGER) AS year,
+  CAST(month(timezone('UTC', received_at)) AS INTEGER) AS month,
+  CAST(day(timezone('UTC', received_at)) AS INTEGER) AS day
+FROM ({_LANDED_ROWS_SQL}) landed
+"""
+
+ORDER_REJECTS_SQL = """
+SELECT message_id, order_id,
+  CASE WHEN order_id IS NULL THEN 'missing_order_id' ELSE 'bad_created_at' END AS reason
+FROM order_feed
+WHERE order_id IS NULL
+   OR (created_at IS NOT NULL AND coalesce(try_strptime(created_at, '%Y-%m-%d %H:%M:%S'),
+                                           try_strptime(created_at, '%Y-%m-%dT%H:%M:%S')) IS NULL)
+"""
+
+# The feed's clock: the latest receive time cut to the second.
+FEED_CLOCK_SQL = "(SELECT date_trunc('second', timezone('UTC', max(received_at))) FROM order_feed)"

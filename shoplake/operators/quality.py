@@ -92,3 +92,43 @@ def quality_report(tables: dict[str, DataFrame], contract=CONTRACT) -> DataFrame
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.withColumn("passed", F.col("failures") == 0)
+
+
+# Reference SQL (DuckDB, over the input tables as views).
+CHECK_UNIQUE_SQL = """
+SELECT order_id AS value, count(*) AS occurrences FROM order_feed WHERE order_id IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+
+def _check_positive_sql() -> str:
+    from .orders import CURRENT_ORDERS_SQL
+    return f"SELECT order_id, total_amount FROM ({CURRENT_ORDERS_SQL}) o WHERE total_amount <= 0"
+
+
+CHECK_POSITIVE_SQL = _check_positive_sql()
+
+
+def _quality_report_sql() -> str:
+    from .dimensions import DIM_CUSTOMERS_SQL
+    from .orders import CURRENT_ORDERS_SQL
+    from .sales import FCT_DAILY_SALES_SQL
+    from .staging import STG_ORDERS_SQL
+    sources = {"raw_orders": CURRENT_ORDERS_SQL, "stg_orders": STG_ORDERS_SQL,
+               "dim_customers": DIM_CUSTOMERS_SQL, "fct_daily_sales": FCT_DAILY_SALES_SQL}
+    parts = []
+    for table, column, check in CONTRACT:
+        src = f"({sources[table]}) s"
+        if check == "not_null":
+            failures = f"SELECT count_if({column} IS NULL) FROM {src}"
+        elif check == "positive":
+            failures = f"SELECT count_if({column} <= 0) FROM {src}"
+        else:
+            failures = (f"SELECT count(*) FROM (SELECT {column} FROM {src} WHERE {column} IS NOT NULL "
+                        f"GROUP BY 1 HAVING count(*) > 1) d")
+        parts.append(f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{check}' AS check_name, "
+                     f"CAST(({failures}) AS BIGINT) AS failures")
+    return f"SELECT *, failures = 0 AS passed FROM ({' UNION ALL '.join(parts)}) r"
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()

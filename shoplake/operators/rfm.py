@@ -90,3 +90,47 @@ def lake_customer_rfm(lake_typed: DataFrame) -> DataFrame:
     f = customer_figures(lake_typed)
     seg = LAKE_RULES.segment(F.col("frequency"), F.col("monetary"), F.col("recency_days"))
     return f.select("customer_id", "recency_days", "frequency", "monetary", seg.alias("customer_segment"))
+
+
+# Reference SQL (DuckDB, over the input tables as views).
+def _rfm_sql(source_cte: str, source: str, amount: str, select: str) -> str:
+    return f"""
+WITH {source_cte},
+f AS (SELECT customer_id, count(*) AS frequency,
+        CAST(sum(CAST(round({amount} * 100) AS BIGINT)) AS BIGINT) / 100.0 AS monetary,
+        date_diff('day', CAST(max(created_at) AS DATE),
+                  CAST((SELECT max(created_at) FROM {source}) AS DATE)) AS recency_days
+      FROM {source} WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT {select} FROM f
+"""
+
+
+def _sql_segments(r: RfmRules) -> str:
+    big = f"WHEN monetary >= {r.big_spender_spend} THEN '{r.big_spender_label}' " if r.big_spender_label else ""
+    return (f"CASE WHEN frequency >= {r.champion_orders} AND monetary >= {r.champion_spend} THEN 'Champions' "
+            f"WHEN frequency >= {r.loyal_orders} AND monetary >= {r.loyal_spend} THEN 'Loyal Customers' "
+            f"WHEN recency_days <= {r.new_active_days} THEN 'New Active' {big}ELSE 'Standard' END")
+
+
+def _reference_sql():
+    from .orders import CURRENT_ORDERS_SQL, FEED_CLOCK_SQL, LANDED_ORDERS_SQL
+    from .staging import STG_ORDERS_SQL
+    current = f"current_orders AS ({CURRENT_ORDERS_SQL})"
+    lake = f"lake AS (SELECT * REPLACE (CAST(created_at AS TIMESTAMP) AS created_at) FROM ({LANDED_ORDERS_SQL}) l)"
+    staged = f"stg_orders AS ({STG_ORDERS_SQL})"
+    recency = _rfm_sql(current, "current_orders", "total_amount", "customer_id, recency_days")
+    gold = _rfm_sql(current, "current_orders", "total_amount",
+                    f"customer_id, recency_days, frequency, monetary AS monetary_value, "
+                    f"{_sql_segments(GOLD_RULES)} AS customer_segment, {FEED_CLOCK_SQL} AS calculated_at")
+    mart = _rfm_sql(staged, "stg_orders", "total_amount_usd",
+                    f"customer_id, frequency, monetary AS monetary_value, recency_days, "
+                    f"{_sql_segments(MART_RULES)} AS rfm_segment, {FEED_CLOCK_SQL} AS snapshot_timestamp")
+    lake_rfm = _rfm_sql(lake, "lake", "total_amount",
+                        f"customer_id, recency_days, frequency, monetary, {_sql_segments(LAKE_RULES)} "
+                        f"AS customer_segment")
+    return recency, gold, mart, lake_rfm
+
+
+CUSTOMER_RECENCY_SQL, GOLD_CUSTOMER_RFM_SQL, FCT_CUSTOMER_RFM_SQL, LAKE_CUSTOMER_RFM_SQL = _reference_sql()
+RFM_SEGMENT_COUNTS_SQL = (f"WITH g AS ({GOLD_CUSTOMER_RFM_SQL}) "
+                          f"SELECT customer_segment, count(*) AS count FROM g GROUP BY 1")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.money import average_cents, cent_sum, cents, dollars
-from .orders import DEFAULT_CATEGORY, lake_orders_typed
+from .orders import CURRENT_ORDERS_SQL, DEFAULT_CATEGORY, LANDED_ORDERS_SQL, lake_orders_typed
+from .staging import STG_ORDERS_SQL
 
 
 def _revenue_aggs(amount: str, count_name: str, revenue_name: str) -> list:
@@ -100,3 +101,70 @@ def lake_vs_current_revenue(lake: DataFrame, orders: DataFrame) -> DataFrame:
     return agg.select("order_date", "lake_rows", "current_rows",
                       dollars("__lake_c").alias("lake_revenue"), dollars("__cur_c").alias("current_revenue"),
                       dollars(F.col("__lake_c") - F.col("__cur_c")).alias("excess_revenue"))
+
+
+
+# Reference SQL (DuckDB, over the input tables as views).  Amounts are summed as whole cents.
+def _cents_sum(x: str) -> str:
+    return f"CAST(sum(CAST(round({x} * 100) AS BIGINT)) AS BIGINT)"
+
+
+_WITH_CURRENT = f"WITH current_orders AS ({CURRENT_ORDERS_SQL}) "
+_WITH_LAKE = (f"WITH lake AS (SELECT * REPLACE (CAST(created_at AS TIMESTAMP) AS created_at) "
+              f"FROM ({LANDED_ORDERS_SQL}) l) ")
+_WITH_STAGED = f"WITH stg_orders AS ({STG_ORDERS_SQL}) "
+
+
+def _daily_sql(source: str, fraud: str) -> str:
+    return f"""
+SELECT order_date, country, total_orders, gross / 100.0 AS gross_revenue,
+  round(gross / total_orders) / 100.0 AS avg_order_value, disc / 100.0 AS total_discounts, {fraud}
+FROM (SELECT CAST(created_at AS DATE) AS order_date, country, count(*) AS total_orders,
+        {_cents_sum('total_amount')} AS gross, {_cents_sum('discount')} AS disc,
+        count_if(is_fraud_suspect) AS {fraud}
+      FROM {source} GROUP BY ALL) t
+"""
+
+
+GOLD_DAILY_SALES_SQL = _WITH_CURRENT + _daily_sql("current_orders", "fraud_count")
+LAKE_DAILY_SALES_SQL = _WITH_LAKE + _daily_sql("lake", "fraud_suspect_count")
+
+_CATEGORY_SQL = """
+SELECT {key}, total_orders, rev / 100.0 AS total_revenue, round(rev / total_orders) / 100.0 AS avg_basket
+FROM (SELECT {expr} AS {key}, count(*) AS total_orders, {cents} AS rev FROM {source} GROUP BY 1) t
+"""
+GOLD_CATEGORY_SALES_SQL = _WITH_CURRENT + _CATEGORY_SQL.format(
+    key="category", expr="coalesce(primary_category, 'General')", cents=_cents_sum("total_amount"),
+    source="current_orders")
+LAKE_CATEGORY_SALES_SQL = _WITH_LAKE + _CATEGORY_SQL.format(
+    key="primary_category", expr="primary_category", cents=_cents_sum("total_amount"), source="lake")
+
+HOURLY_SALES_SQL = _WITH_CURRENT + f"""
+SELECT order_date, order_hour, total_orders, rev / 100.0 AS gross_revenue,
+  round(rev / total_orders) / 100.0 AS avg_order_value
+FROM (SELECT CAST(created_at AS DATE) AS order_date, CAST(hour(created_at) AS INTEGER) AS order_hour,
+        count(*) AS total_orders, {_cents_sum('total_amount')} AS rev FROM current_orders GROUP BY 1, 2) t
+"""
+
+FCT_DAILY_SALES_SQL = _WITH_STAGED + f"""
+SELECT order_date, country, payment_method, total_orders, g / 100.0 AS gross_sales,
+  d / 100.0 AS total_discounts, t / 100.0 AS total_tax, s / 100.0 AS total_shipping,
+  n / 100.0 AS net_revenue, round(n / total_orders) / 100.0 AS avg_order_value, flagged_fraud_orders
+FROM (SELECT order_date, country, payment_method, count(*) AS total_orders,
+        {_cents_sum('subtotal_usd')} g, {_cents_sum('discount_usd')} d, {_cents_sum('tax_usd')} t,
+        {_cents_sum('shipping_usd')} s, {_cents_sum('total_amount_usd')} n,
+        count_if(is_fraud_suspect) AS flagged_fraud_orders
+      FROM stg_orders GROUP BY 1, 2, 3) x
+"""
+
+LAKE_VS_CURRENT_REVENUE_SQL = f"""
+WITH current_orders AS ({CURRENT_ORDERS_SQL}),
+lake AS (SELECT CAST(created_at AS TIMESTAMP) AS created_at, total_amount FROM ({LANDED_ORDERS_SQL}) l),
+l AS (SELECT CAST(created_at AS DATE) d, count(*) n, {_cents_sum('total_amount')} c FROM lake GROUP BY 1),
+c AS (SELECT CAST(created_at AS DATE) d, count(*) n, {_cents_sum('total_amount')} c
+      FROM current_orders GROUP BY 1)
+SELECT coalesce(l.d, c.d) AS order_date, coalesce(l.n, 0) AS lake_rows, coalesce(c.n, 0) AS current_rows,
+  coalesce(l.c, 0) / 100.0 AS lake_revenue, coalesce(c.c, 0) / 100.0 AS current_revenue,
+  (coalesce(l.c, 0) - coalesce(c.c, 0)) / 100.0 AS excess_revenue
+FROM l FULL OUTER JOIN c ON l.d = c.d
+"""

@@ -102,3 +102,49 @@ def table_row_counts(orders: DataFrame, dim_customers: DataFrame, dim_products:
     """Row counts of the keyed orders, both dimensions and the daily sales fact."""
     return row_counts({"raw_orders": orders, "dim_customers": dim_customers,
                        "dim_products": dim_products, "fct_daily_sales": fct_daily_sales})
+
+
+# Reference SQL (DuckDB, over the input tables as views).
+def _reference_sql():
+    from .dimensions import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL
+    from .orders import CURRENT_ORDERS_SQL
+    from .sales import FCT_DAILY_SALES_SQL, GOLD_CATEGORY_SALES_SQL
+    from ..sources.extracts import CURRENT_CUSTOMERS_SQL, CURRENT_PRODUCTS_SQL
+    w = f"WITH current_orders AS ({CURRENT_ORDERS_SQL}) "
+    cents = "CAST(sum(CAST(round(total_amount * 100) AS BIGINT)) AS BIGINT)"
+    kpis = w + f"""
+SELECT orders, coalesce(c, 0) / 100.0 AS revenue,
+  CASE WHEN orders = 0 THEN 0.0 ELSE round(c / orders) / 100.0 END AS aov, fraud,
+  (SELECT count(*) FROM ({CURRENT_CUSTOMERS_SQL}) cc) AS customers
+FROM (SELECT count(*) AS orders, {cents} AS c, count_if(is_fraud_suspect) AS fraud FROM current_orders) t
+"""
+    trend = w + f"""
+SELECT order_date, c / 100.0 AS revenue, orders, round(c / orders) / 100.0 AS aov
+FROM (SELECT CAST(created_at AS DATE) AS order_date, {cents} AS c, count(*) AS orders
+      FROM current_orders GROUP BY 1) t ORDER BY order_date
+"""
+    top = w + f"""
+SELECT country, c / 100.0 AS revenue FROM (SELECT country, {cents} AS c FROM current_orders GROUP BY 1) t
+ORDER BY c DESC, country LIMIT 8
+"""
+    latest = w + """
+SELECT order_id, customer_id, primary_category, total_amount, payment_method, city, country,
+  is_fraud_suspect, created_at FROM current_orders ORDER BY created_at DESC, order_id LIMIT 10
+"""
+    ranking = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, category) AS INTEGER) AS position, category,
+  total_revenue FROM ({GOLD_CATEGORY_SALES_SQL}) g
+"""
+    listing = (f"SELECT product_id, name, category, cost_price, retail_price, stock_quantity "
+               f"FROM ({CURRENT_PRODUCTS_SQL}) p")
+    preview = (f"SELECT customer_id, first_name, last_name, country, tier, loyalty_points "
+               f"FROM ({CURRENT_CUSTOMERS_SQL}) c ORDER BY customer_id LIMIT 10")
+    counts = (f"SELECT 'raw_orders' AS table_name, count(*) AS row_count FROM ({CURRENT_ORDERS_SQL}) a "
+              f"UNION ALL SELECT 'dim_customers', count(*) FROM ({DIM_CUSTOMERS_SQL}) b "
+              f"UNION ALL SELECT 'dim_products', count(*) FROM ({DIM_PRODUCTS_SQL}) c "
+              f"UNION ALL SELECT 'fct_daily_sales', count(*) FROM ({FCT_DAILY_SALES_SQL}) d")
+    return kpis, trend, top, latest, ranking, listing, preview, counts
+
+
+(ORDER_KPIS_SQL, DAILY_REVENUE_TREND_SQL, TOP_COUNTRIES_SQL, LATEST_ORDERS_SQL, CATEGORY_RANKING_SQL,
+ CATALOG_LISTING_SQL, CUSTOMER_PREVIEW_SQL, TABLE_ROW_COUNTS_SQL) = _reference_sql()

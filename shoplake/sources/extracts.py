@@ -80,3 +80,24 @@ def append_exchange_rates(rates: DataFrame, path: str) -> None:
 def read_widened(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table whose files may differ in columns; missing columns read null."""
     return spark.read.option("mergeSchema", "true").parquet(path)
+
+
+# Reference SQL (DuckDB, over the input tables as views).
+CURRENT_CUSTOMERS_SQL = """
+SELECT customer_id, load_id, first_name, last_name, email, country, tier, loyalty_points,
+  preferences.preferred_category AS preferences__preferred_category,
+  preferences.newsletter_subscribed AS preferences__newsletter_subscribed,
+  preferences.preferred_currency AS preferences__preferred_currency, registered_at, phone
+FROM customer_records
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY load_id DESC) = 1
+"""
+
+CURRENT_PRODUCTS_SQL = """
+SELECT product_id, name, category, cost_price, retail_price, stock_quantity, supplier
+FROM product_catalog WHERE load_id = (SELECT max(load_id) FROM product_catalog)
+"""
+
+EXCHANGE_RATE_HISTORY_SQL = """
+SELECT base_currency, target_currency, rate, timezone('UTC', try_cast(updated_at AS TIMESTAMPTZ)) AS updated_at
+FROM exchange_rate_snapshots
+"""
