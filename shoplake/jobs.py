@@ -340,3 +340,160 @@ def publish_order_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def convert_order_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     return _convert(_current(spark, source_dir),
                     extracts.exchange_rate_history(_t(spark, source_dir, "exchange_rate_snapshots")))
+
+
+# --- jobs that write -------------------------------------------------------------
+# Each run writes below a fresh folder of the session's checkpoint root.
+
+def _feed_stream(spark, source_dir, name="order_feed"):
+    from .streaming.orders import read_order_feed_stream
+    return read_order_feed_stream(spark, source_dir, f"{name}.parquet")
+
+
+def landed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the accepted messages to a fresh raw lake and read it back from its root."""
+    from .session import work_dir
+    from .sources.lake import read_lake_orders, write_lake_orders
+    lake_root = f"{work_dir(spark, 'landed_orders')}/raw/orders"
+    write_lake_orders(landed_order_rows(spark, source_dir), lake_root)
+    return read_lake_orders(spark, lake_root)
+
+
+def stream_orders_to_lake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the order feed into a lake and keyed table; returns the keyed table."""
+    from .session import work_dir
+    from .streaming.orders import OrderStreamPaths, keyed_orders
+    from .streaming.orders import stream_orders_to_lake as run
+    paths = OrderStreamPaths(work_dir(spark, "stream_orders_to_lake"))
+    run(spark, _feed_stream(spark, source_dir), paths)
+    return keyed_orders(spark, paths)
+
+
+def stream_fraud_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the order feed, scoring each batch; returns the final alert table."""
+    from .session import work_dir
+    from .streaming.orders import OrderStreamPaths, stream_alerts
+    from .streaming.orders import stream_orders_to_lake as run
+    paths = OrderStreamPaths(work_dir(spark, "stream_fraud_alerts"))
+    run(spark, _feed_stream(spark, source_dir), paths, score_fraud=True)
+    return stream_alerts(spark, paths)
+
+
+def ingest_event_buffer(spark: SparkSession, source_dir: str, ingest_time=None) -> DataFrame:
+    """Consume the buffer lines as a stream; returns the keyed order table."""
+    from .session import work_dir
+    from .streaming.buffer import ingest_event_buffer as run
+    from .streaming.buffer import read_envelope_table_stream
+    from .streaming.orders import OrderStreamPaths
+    paths = OrderStreamPaths(work_dir(spark, "ingest_event_buffer"))
+    lines = read_envelope_table_stream(spark, source_dir, "envelope_lines.parquet")
+    handler = run(spark, lines, paths, buffer_file_time() if ingest_time is None else ingest_time)
+    return handler.current_orders()
+
+
+def land_click_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the click feed as a stream into a click lake; returns the lake."""
+    from .session import work_dir
+    from .streaming.clicks import read_click_feed_stream, read_click_lake, stream_click_lake
+    root = work_dir(spark, "land_click_events")
+    stream_click_lake(spark, read_click_feed_stream(spark, source_dir, "click_feed.parquet"),
+                      f"{root}/lake/clicks", f"{root}/checkpoints/clicks")
+    return read_click_lake(spark, f"{root}/lake/clicks")
+
+
+def windowed_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly event-time order counts from the order stream (21-day lateness)."""
+    from .session import work_dir
+    from .streaming.windows import run_windowed_counts
+    root = work_dir(spark, "windowed_order_counts")
+    return run_windowed_counts(spark, _feed_stream(spark, source_dir), f"{root}/counts", f"{root}/checkpoint")
+
+
+def load_api_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from .plans.api_load import WarehousePaths
+    from .plans.api_load import load_api_extracts as run
+    from .session import work_dir
+    return run(spark, _t(spark, source_dir, "customer_records"), _t(spark, source_dir, "product_catalog"),
+               _t(spark, source_dir, "exchange_rate_snapshots"), WarehousePaths(work_dir(spark, "api_load")))
+
+
+def incremental_customer_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two cursor runs over the customer extracts (up to the middle load, then the rest).
+
+    Returns the stored customer table after both runs.
+    """
+    from .plans.api_load import WarehousePaths, stored_customers
+    from .plans.api_load import incremental_customer_load as run
+    from .session import work_dir
+    records = _t(spark, source_dir, "customer_records")
+    paths = WarehousePaths(work_dir(spark, "incremental_customer_load"))
+    loads = records.select("load_id", "extracted_at").distinct()
+    middle = loads.filter(F.col("load_id") <= loads.select(F.ceil(F.avg("load_id"))).scalar()) \
+                  .select(F.max("extracted_at")).first()[0]
+    run(spark, records, paths, until=middle)
+    run(spark, records, paths)
+    return stored_customers(spark, paths)
+
+
+def run_gold_batch(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    from .plans.gold_batch import run_gold_batch as run
+    from .session import work_dir
+    root = work_dir(spark, "gold_batch")
+    return run(spark, _current(spark, source_dir), f"{root}/gold", f"{root}/exports",
+               _as_of(spark, source_dir, as_of))
+
+
+def run_lake_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    from .plans.gold_batch import run_lake_metrics as run
+    from .session import work_dir
+    from .sources.lake import write_lake_orders
+    root = work_dir(spark, "lake_metrics")
+    write_lake_orders(landed_order_rows(spark, source_dir), f"{root}/raw/orders")
+    return run(spark, f"{root}/raw/orders", f"{root}/exports")
+
+
+def build_marts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    from .plans.marts import build_marts as run
+    from .session import work_dir
+    root = work_dir(spark, "marts")
+    for name, df in (("raw_orders", _current(spark, source_dir)), ("customers", _customers(spark, source_dir)),
+                     ("products", _products(spark, source_dir))):
+        df.write.mode("overwrite").parquet(f"{root}/sources/{name}")
+    counts, _ = run(spark, f"{root}/sources/raw_orders", f"{root}/sources/customers", f"{root}/sources/products",
+                    f"{root}/analytics.db", _as_of(spark, source_dir, as_of))
+    return counts
+
+
+def end_to_end_refresh(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    from .plans.refresh import end_to_end_refresh as run
+    from .session import work_dir
+    counts, _ = run(spark, _t(spark, source_dir, "customer_records"), _t(spark, source_dir, "product_catalog"),
+                    _t(spark, source_dir, "exchange_rate_snapshots"), _feed_stream(spark, source_dir),
+                    work_dir(spark, "end_to_end_refresh"), _as_of(spark, source_dir, as_of))
+    return counts
+
+
+def write_event_buffer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write current orders and clicks as a JSONL envelope feed; returns the written lines."""
+    from .session import work_dir
+    from .sources.buffer import envelope_lines
+    from .sources.buffer import write_event_buffer as write
+    folder = f"{work_dir(spark, 'event_buffer')}/buffer"
+    write(spark, envelope_lines(_current(spark, source_dir), _t(spark, source_dir, "click_feed")), folder)
+    return spark.read.option("pathGlobFilter", "*.jsonl").text(folder).select(F.col("value").alias("line"))
+
+
+def publish_warehouse(spark: SparkSession, source_dir: str, url: str | None = None) -> DataFrame:
+    """Copy the gold and mart-level tables to a JDBC warehouse; returns the rows each now holds.
+
+    Without ``url`` an in-process in-memory Derby database is the destination.
+    """
+    import uuid
+    from .sources.warehouse import publish_jdbc
+    url = url or f"jdbc:derby:memory:shoplake_{uuid.uuid4().hex};create=true"
+    tables = {"gold_daily_sales": gold_daily_sales(spark, source_dir),
+              "gold_category_sales": gold_category_sales(spark, source_dir),
+              "dim_products": dim_products(spark, source_dir)}
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"} if url.startswith("jdbc:derby") else {}
+    publish_jdbc(tables, url, props)
+    return serving.row_counts({name: spark.read.jdbc(url, name, properties=props) for name in tables})
