@@ -23,41 +23,38 @@ def kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_given(value: Column) -> Column:
-    """True when the member is present and not JSON null."""
-    return value.isNotNull() & (kind(value) != "VOID")
+def is_given(k: Column) -> Column:
+    """True when the member is present and not JSON null, from its type name ``k``."""
+    return k.isNotNull() & (k != "VOID")
 
 
-def read_string(value: Column, strict: bool = False) -> tuple[Column, Column]:
-    """(text, unreadable).  A scalar reads as its text; objects and arrays are unreadable.
+# Each reader takes the member's variant and its type name (``kind``), computed
+# once per row by the caller, and returns (value, unreadable).
 
-    With ``strict`` only JSON strings are readable.
-    """
-    k = kind(value)
+def read_string(value: Column, k: Column, strict: bool = False) -> tuple[Column, Column]:
+    """A scalar reads as its text; objects and arrays are unreadable (with ``strict``, all but strings)."""
     ok = (k == "STRING") if strict else ~(k.startswith("OBJECT") | k.startswith("ARRAY"))
     text = F.when(ok, F.try_variant_get(value, "$", "string"))
-    return text, is_given(value) & ~ok
+    return text, is_given(k) & ~ok
 
 
-def read_double(value: Column) -> tuple[Column, Column]:
-    """(number, unreadable) from a JSON number or a numeric string."""
-    k = kind(value)
+def read_double(value: Column, k: Column) -> tuple[Column, Column]:
+    """A JSON number or a numeric string."""
     number = (F.when(k.rlike(_NUMERIC_KIND), F.try_variant_get(value, "$", "double"))
                .when(k == "STRING", F.try_variant_get(value, "$", "string").try_cast("double")))
-    return number, is_given(value) & number.isNull()
+    return number, is_given(k) & number.isNull()
 
 
-def read_whole(value: Column) -> tuple[Column, Column]:
-    """(int, unreadable): a whole number within the int range, as number or string."""
-    number, _ = read_double(value)
+def read_whole(value: Column, k: Column) -> tuple[Column, Column]:
+    """A whole number within the int range, as number or string."""
+    number, _ = read_double(value, k)
     whole = F.when((number == F.floor(number)) & (F.abs(number) <= 2147483647), number.cast("int"))
-    return whole, is_given(value) & whole.isNull()
+    return whole, is_given(k) & whole.isNull()
 
 
-def read_boolean(value: Column) -> tuple[Column, Column]:
-    """(flag, unreadable) from true/false or the strings 'true'/'false' in any case."""
-    k = kind(value)
+def read_boolean(value: Column, k: Column) -> tuple[Column, Column]:
+    """true/false or the strings 'true'/'false' in any case."""
     word = F.lower(F.try_variant_get(value, "$", "string"))
     flag = (F.when(k == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
              .when((k == "STRING") & word.isin("true", "false"), word == "true"))
-    return flag, is_given(value) & flag.isNull()
+    return flag, is_given(k) & flag.isNull()

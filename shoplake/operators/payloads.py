@@ -31,27 +31,27 @@ def route_envelopes(lines: DataFrame, envelope_type: str = "order",
     return picked.select(*keys, payload.alias("payload"))
 
 
-def _readers(payload: Column, ingest_time: Column) -> tuple[dict[str, Column], list[tuple[str, Column]]]:
+def _readers(ingest_time: Column) -> tuple[dict[str, Column], list[tuple[str, Column]]]:
+    """Typed value and unreadable flag per column, from the ``__v_<name>``/``__k_<name>`` columns."""
     values, problems = {}, []
     for name, dtype, default in ORDER_FIELDS:
-        value = member(payload, name)
+        value, k = F.col(f"__v_{name}"), F.col(f"__k_{name}")
         type_name = dtype.simpleString()
         if name == "created_at":
-            text, bad = read_string(value, strict=True)
+            text, bad = read_string(value, k, strict=True)
             parsed = parse_order_time(text)
             bad = bad | (text.isNotNull() & parsed.isNull())
             read = F.coalesce(parsed, ingest_time)
         elif type_name == "string":
-            read, bad = read_string(value, strict=(name == "order_id"))
+            read, bad = read_string(value, k, strict=(name == "order_id"))
         elif type_name == "double":
-            read, bad = read_double(value)
+            read, bad = read_double(value, k)
         elif type_name == "int":
-            read, bad = read_whole(value)
+            read, bad = read_whole(value, k)
         else:
-            read, bad = read_boolean(value)
+            read, bad = read_boolean(value, k)
         if name == "primary_category":
-            first = F.try_variant_get(payload, "$.items[0].category", "string")
-            read = resolve_primary_category(read, first)
+            read = resolve_primary_category(read, F.col("__first_category"))
         elif default is not None:
             read = F.coalesce(read, F.lit(default))
         values[name] = read.cast(dtype)
@@ -62,13 +62,24 @@ def _readers(payload: Column, ingest_time: Column) -> tuple[dict[str, Column], l
 
 def flatten_with_reasons(payloads: DataFrame, ingest_time: Column,
                          keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Typed order columns plus ``reject_reason`` (null when the payload is accepted)."""
-    values, problems = _readers(F.col("payload"), ingest_time)
+    """Typed order columns plus ``reject_reason`` (null when the payload is accepted).
+
+    Each member is looked up, and its JSON type named, once per row in a
+    first projection; the typed values and the reason build on those columns.
+    """
+    payload = F.col("payload")
+    members = [member(payload, n).alias(f"__v_{n}") for n, _, _ in ORDER_FIELDS]
+    looked_up = payloads.select(*keys, *members,
+                                F.try_variant_get(payload, "$.items[0].category", "string")
+                                .alias("__first_category"))
+    with_kinds = looked_up.select("*", *[kind(F.col(f"__v_{n}")).alias(f"__k_{n}") for n, _, _ in ORDER_FIELDS])
+    values, problems = _readers(ingest_time)
+    flags = with_kinds.select(*keys, *[v.alias(n) for n, v in values.items()],
+                              *[bad.alias(f"__bad_{n}") for n, bad in problems])
     reason = F.when(F.col("order_id").isNull(), F.lit("missing_order_id"))
-    for name, bad in problems:
-        reason = reason.when(bad, F.lit(f"bad_{name}"))
-    typed = payloads.select(*keys, *[v.alias(n) for n, v in values.items()], "payload")
-    return typed.withColumn("reject_reason", reason)
+    for name, _ in problems:
+        reason = reason.when(F.col(f"__bad_{name}"), F.lit(f"bad_{name}"))
+    return flags.select(*keys, *ORDER_COLUMNS, reason.alias("reject_reason"))
 
 
 def flatten_order_payloads(payloads: DataFrame, ingest_time, keys: tuple[str, ...] = ("file_name", "line_no")
