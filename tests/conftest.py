@@ -21,7 +21,8 @@ def data_dir(scale: str = "sf0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     checkpoint = tempfile.mkdtemp(prefix="shoplake-tests-")
-    session = build_session("local[4]", app_name="shoplake-tests", shuffle_partitions=4)
+    session = build_session("local[4]", app_name="shoplake-tests", shuffle_partitions=4,
+                            warehouse_dir=os.path.join(checkpoint, "warehouse"))
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(checkpoint)
