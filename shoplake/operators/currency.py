@@ -32,21 +32,24 @@ def rate_intervals(history: DataFrame) -> DataFrame:
 
 
 def convert_order_currency(orders: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per order and target currency with the rate in effect and the converted total."""
-    day_lo = F.to_date(F.col("order_time_lo"))
+    """One row per order and target currency with the rate in effect and the converted total.
+
+    Intervals are split into the days of the rates' own span; an order's day
+    is clamped into that span, so orders before the first or after the last
+    snapshot meet the open-ended first or last interval.
+    """
     intervals = rate_intervals(history)
-    span = orders.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi"))
-    lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
+    span = intervals.agg(F.struct(F.to_date(F.min("rate_updated_at")).alias("first"),
+                                  F.to_date(F.max("rate_updated_at")).alias("last"))).scalar()
+    first_day, last_day = span.getField("first"), span.getField("last")
     daily = (intervals
-             .withColumn("order_time_lo", F.greatest(F.col("valid_from"), lo))
-             .withColumn("order_time_hi", F.least(F.col("valid_to"), hi))
-             .filter(F.col("order_time_lo") <= F.col("order_time_hi"))
-             .withColumn("rate_day", F.explode(F.sequence(day_lo, F.to_date("order_time_hi"))))
-             .drop("order_time_lo", "order_time_hi"))
-    base_orders = orders.withColumn("base_currency", F.upper(F.col("currency")))
+             .withColumn("rate_day", F.explode(F.sequence(F.greatest(F.to_date("valid_from"), first_day),
+                                                          F.least(F.to_date("valid_to"), last_day)))))
+    base_orders = orders.withColumn("base_currency", F.upper(F.col("currency"))).withColumn(
+        "__rate_day", F.least(F.greatest(F.to_date("created_at"), first_day), last_day))
     joined = base_orders.join(
         daily, (base_orders["base_currency"] == daily["base_currency"])
-        & (F.to_date(base_orders["created_at"]) == daily["rate_day"])
+        & (base_orders["__rate_day"] == daily["rate_day"])
         & (base_orders["created_at"] >= daily["valid_from"])
         & (base_orders["created_at"] < daily["valid_to"]), "inner")
     return joined.select(

@@ -196,3 +196,18 @@ def test_revenue_agrees_across_rollups(spark, sf_dir):
     for df, agg in zip([jobs.gold_daily_sales(spark, sf_dir), jobs.fct_daily_sales(spark, sf_dir),
                         jobs.gold_category_sales(spark, sf_dir), jobs.daily_revenue_trend(spark, sf_dir)], sums):
         assert round(df.agg(agg).collect()[0][0], 2) == round(total, 2)
+
+
+def test_currency_rate_in_effect(spark):
+    from shoplake.operators.currency import convert_order_currency
+    history = spark.createDataFrame(
+        [("USD", "EUR", 0.5, dt.datetime(2026, 9, 2, 6, 0)), ("USD", "EUR", 0.5, dt.datetime(2026, 9, 2, 6, 0)),
+         ("USD", "EUR", None, dt.datetime(2026, 9, 3, 6, 0)), ("USD", "EUR", 0.25, dt.datetime(2026, 9, 4, 6, 0))],
+        "base_currency string, target_currency string, rate double, updated_at timestamp_ntz")
+    df = current_orders(feed(spark, [
+        feed_row(1, "EARLY", total=10.0, created_at="2026-08-01 00:00:00"),
+        feed_row(2, "BEFORE6", total=10.0, created_at="2026-09-04 05:59:59", currency="usd"),
+        feed_row(3, "AFTER6", total=10.0, created_at="2026-09-04 06:00:00"),
+        feed_row(4, "LATE", total=10.0, created_at="2026-12-01 00:00:00")]))
+    got = {r.order_id: (r.rate, r.converted_total) for r in convert_order_currency(df, history).collect()}
+    assert got == {"EARLY": (0.5, 5.0), "BEFORE6": (0.5, 5.0), "AFTER6": (0.25, 2.5), "LATE": (0.25, 2.5)}
