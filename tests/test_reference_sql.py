@@ -62,6 +62,10 @@ CASES = {
     "enrich_clicks": (jobs.enrich_clicks, clicks.ENRICH_CLICKS_SQL),
     "click_daily_activity": (jobs.click_daily_activity, clicks.CLICK_DAILY_ACTIVITY_SQL),
     "session_summary": (jobs.session_summary, clicks.SESSION_SUMMARY_SQL),
+    "landed_orders": (jobs.landed_orders, orders.LANDED_ORDERS_SQL),
+    "land_click_stream": (jobs.land_click_stream, clicks.LAND_CLICK_EVENTS_SQL),
+    "stream_orders_to_lake": (jobs.stream_orders_to_lake, orders.CURRENT_ORDERS_SQL),
+    "stream_fraud_alerts": (jobs.stream_fraud_alerts, fraud.FRAUD_ALERTS_SQL),
 }
 ORDERED = {"daily_revenue_trend"}
 
