@@ -84,10 +84,19 @@ class OrderIngest:
             rows.unpersist()
 
     def _score(self, landed: DataFrame, batch_id: int) -> None:
-        """Apply both alert rules to the batch's orders and the current orders of its customers."""
-        current = self.current_orders()
-        touched = current.join(landed.select("order_id").distinct(), "order_id", "left_semi")
+        """Apply both alert rules to the batch's orders and the current orders of its customers.
+
+        Only the relevant part of the keyed log is deduplicated: orders of
+        this batch, and orders that have any version with one of the batch's
+        customers (their current version decides where they count).
+        """
+        log = add_default_column(keyed_log.read_log(self.spark, self.paths.keyed_log))
         customers = landed.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+        batch_ids = landed.select("order_id")
+        linked = log.join(customers, "customer_id", "left_semi").select("order_id")
+        relevant = log.join(batch_ids.unionByName(linked).distinct(), "order_id", "left_semi")
+        current = latest_per_key(relevant, ["order_id"], ["message_id"]).select(*ORDER_COLUMNS)
+        touched = current.join(batch_ids.distinct(), "order_id", "left_semi")
         history = current.join(customers, "customer_id", "left_semi")
         clock = self.as_of if self.as_of is not None else keyed_log.batch_clock(landed)
         alerts = fraud.high_value_alerts(touched, clock).unionByName(fraud.velocity_alerts(history, clock))
