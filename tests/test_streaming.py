@@ -93,3 +93,13 @@ def test_buffer_round_trip_reproduces_current_orders(spark):
         spark, buffer_stream.read_buffer_text_stream(spark, folder, max_files_per_trigger=1), paths,
         F.lit("2026-11-30 00:00:00"))
     assert _rows(handler.current_orders()) == _rows(current)
+
+
+def test_older_keyed_log_without_category_gets_default(spark):
+    from .rows import feed, feed_row
+    paths = OrderStreamPaths(tempfile.mkdtemp(prefix="migrate-", dir="/tmp"))
+    old = orders.accepted_orders(feed(spark, [feed_row(1, "OLD")])).drop("primary_category")
+    old.write.parquet(f"{paths.keyed_log}/batch_id=0")
+    OrderIngest(spark, paths)(feed(spark, [feed_row(2, "NEW", primary_category="Toys")]), 1)
+    got = {r.order_id: r.primary_category for r in keyed_orders(spark, paths).collect()}
+    assert got == {"OLD": "General", "NEW": "Toys"}
