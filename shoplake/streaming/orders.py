@@ -59,21 +59,32 @@ def read_order_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*
     return reader.parquet(folder)
 
 
+ARRIVAL_ORDER = ("message_id",)
+
+
 class OrderIngest:
-    """foreachBatch handler that lands, keys, quarantines and (optionally) scores orders."""
+    """foreachBatch handler that lands, keys, quarantines and (optionally) scores orders.
+
+    ``arrival_order`` names the columns that order arrivals: the message id
+    for the order feed, or broker time, partition and offset for Kafka
+    records (``sources.topics.KAFKA_ARRIVAL_ORDER``).
+    """
 
-    def __init__(self, spark: SparkSession, paths: OrderStreamPaths, score_fraud: bool = False, as_of=None):
+    def __init__(self, spark: SparkSession, paths: OrderStreamPaths, score_fraud: bool = False, as_of=None,
+                 arrival_order: tuple[str, ...] = ARRIVAL_ORDER):
         self.spark, self.paths, self.score_fraud, self.as_of = spark, paths, score_fraud, as_of
+        self.arrival_order = tuple(arrival_order)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = with_landing_fields(batch).persist()
         try:
             accepted = rows.filter(F.col("reject_reason").isNull())
-            landed = accepted.select(*[F.col(f"landed_{c}").alias(c) for c in ORDER_COLUMNS],
-                                     "message_id", "received_at")
+            carried = list(dict.fromkeys(("message_id", "received_at") + self.arrival_order))
+            landed = accepted.select(*[F.col(f"landed_{c}").alias(c) for c in ORDER_COLUMNS], *carried)
             if not landed.isEmpty():
                 write_lake_orders(to_lake_rows(landed), self.paths.lake, batch_id)
-                keyed_log.write_batch(landed.drop("received_at"), self.paths.keyed_log, batch_id)
+                keyed_log.write_batch(landed.select(*ORDER_COLUMNS, *self.arrival_order),
+                                      self.paths.keyed_log, batch_id)
             rejects = rows.filter(F.col("reject_reason").isNotNull()).select(
                 "message_id", "order_id", F.col("reject_reason").alias("reason"))
             if not rejects.isEmpty():
@@ -95,7 +106,7 @@ class OrderIngest:
         batch_ids = landed.select("order_id")
         linked = log.join(customers, "customer_id", "left_semi").select("order_id")
         relevant = log.join(batch_ids.unionByName(linked).distinct(), "order_id", "left_semi")
-        current = latest_per_key(relevant, ["order_id"], ["message_id"]).select(*ORDER_COLUMNS)
+        current = latest_per_key(relevant, ["order_id"], list(self.arrival_order)).select(*ORDER_COLUMNS)
         touched = current.join(batch_ids.distinct(), "order_id", "left_semi")
         history = current.join(customers, "customer_id", "left_semi")
         clock = self.as_of if self.as_of is not None else keyed_log.batch_clock(landed)
@@ -105,21 +116,29 @@ class OrderIngest:
     def current_orders(self) -> DataFrame:
         """The keyed order table: last arrival per order id over the whole log."""
         log = add_default_column(keyed_log.read_log(self.spark, self.paths.keyed_log))
-        return latest_per_key(log, ["order_id"], ["message_id"]).select(*ORDER_COLUMNS)
+        return latest_per_key(log, ["order_id"], list(self.arrival_order)).select(*ORDER_COLUMNS)
 
 
 def stream_orders_to_lake(spark: SparkSession, feed: DataFrame, paths: OrderStreamPaths,
-                          score_fraud: bool = False, as_of=None) -> OrderIngest:
-    """Run the ingest until no new message is left; returns the handler to read results."""
-    handler = OrderIngest(spark, paths, score_fraud, as_of)
+                          score_fraud: bool = False, as_of=None,
+                          arrival_order: tuple[str, ...] = ARRIVAL_ORDER) -> OrderIngest:
+    """Run the ingest until no new message is left; returns the handler to read results.
+
+    For the Kafka topic, pass ``sources.topics.decode_order_records`` of a
+    ``readStream.format("kafka")`` source with ``startingOffsets=earliest``
+    and ``arrival_order=KAFKA_ARRIVAL_ORDER``.
+    """
+    handler = OrderIngest(spark, paths, score_fraud, as_of, arrival_order)
     query = (feed.writeStream.foreachBatch(handler).option("checkpointLocation", paths.checkpoint)
                  .trigger(availableNow=True).start())
     query.awaitTermination()
     return handler
 
 
-def keyed_orders(spark: SparkSession, paths: OrderStreamPaths) -> DataFrame:
-    return OrderIngest(spark, paths).current_orders()
+def keyed_orders(spark: SparkSession, paths: OrderStreamPaths,
+                 arrival_order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
+    """The keyed order table of an ingest pipeline."""
+    return OrderIngest(spark, paths, arrival_order=arrival_order).current_orders()
 
 
 def landed_lake(spark: SparkSession, paths: OrderStreamPaths) -> DataFrame:

@@ -103,3 +103,14 @@ def test_older_keyed_log_without_category_gets_default(spark):
     OrderIngest(spark, paths)(feed(spark, [feed_row(2, "NEW", primary_category="Toys")]), 1)
     got = {r.order_id: r.primary_category for r in keyed_orders(spark, paths).collect()}
     assert got == {"OLD": "General", "NEW": "Toys"}
+
+
+def test_kafka_style_arrival_order(spark):
+    from shoplake.sources.topics import KAFKA_ARRIVAL_ORDER
+    from .rows import feed, feed_row
+    paths = OrderStreamPaths(tempfile.mkdtemp(prefix="kafka-", dir="/tmp"))
+    rows = feed(spark, [feed_row(1, "O1", total=1.0), feed_row(2, "O1", total=2.0)]).withColumn(
+        "message_id", F.lit(None).cast("long"))
+    handler = OrderIngest(spark, paths, arrival_order=KAFKA_ARRIVAL_ORDER)
+    handler(rows, 0)
+    assert [r.total_amount for r in handler.current_orders().collect()] == [2.0]
