@@ -4,7 +4,8 @@ Vectors are dealt into shards, and each shard gets a graph: every vector
 links to near ones that lie in different directions, on a ladder of layers
 where each holds about a sixteenth of the one below.  A query walks down the
 layers with a beam of candidates and then spreads over all vectors within the
-threshold.  Every vector queries every shard.  A sample of the queries is
+threshold; in its own shard it starts from its own place.  Every vector
+queries every shard.  A sample of the queries is
 also answered by brute force; while too many links are missing, all of them
 are repeated with a beam of twice the width.  Cosines are confirmed in
 double precision.
@@ -20,7 +21,7 @@ from .components import connected_components
 from .tables import stored
 
 # Most vectors of a shard, about; a shard's graph takes some 400 bytes a vector and dimension 64.
-SHARD = 32_768
+SHARD = 65_536
 # Vectors that query a shard together in one task.
 BLOCK = 8_192
 LINKS = 24
@@ -52,8 +53,8 @@ def _link(points: np.ndarray) -> np.ndarray:
     chosen = np.full((n, LINKS), -1, np.int32)
     if not width:
         return chosen
-    for at in range(0, n, 512):
-        rows = np.arange(at, min(n, at + 512))
+    for at in range(0, n, 256):
+        rows = np.arange(at, min(n, at + 256))
         near = points[rows] @ points.T
         near[np.arange(len(rows)), rows] = -2
         top = np.argpartition(-near, width - 1, 1)[:, :width]
@@ -77,22 +78,37 @@ def _link(points: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def search(vectors: np.ndarray, layers, queries: np.ndarray, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) positions found at ``threshold`` or more."""
+def search(vectors: np.ndarray, layers, queries: np.ndarray, own: np.ndarray, threshold: float,
+           beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """(query, vector) positions found at ``threshold`` or more.
+
+    ``own`` has each query's place among the vectors, -1 for none.  With the
+    narrowest beam, queries that have one start there; all others, and all
+    with a wider beam, walk down the layers.
+    """
+    place = np.full(len(vectors), -1)
+    place[layers[0][0]] = np.arange(len(vectors))
+    at_home = (own >= 0) & (beam <= _BEAM)
+    pairs = [np.flatnonzero(at_home) * len(vectors) + place[own[at_home]]]
+    if not at_home.all():
+        away = np.flatnonzero(~at_home)
+        pairs.append((away[:, None] * len(vectors) + place[_descend(vectors, layers, queries[away], beam)]).ravel())
+    query, vector = _spread(vectors[layers[0][0]], layers[0][1], queries, np.unique(np.concatenate(pairs)), threshold)
+    return query, layers[0][0][vector]
+
+
+def _descend(vectors, layers, queries, beam) -> np.ndarray:
+    """The nearest vectors found from the narrowest layer down to the widest."""
     starts = None
     for members, links in reversed(layers):
-        points = vectors[members]
         if starts is None:
             entries = np.tile(np.arange(min(len(members), beam)), (len(queries), 1))
         else:
             place = np.full(len(vectors), -1)
             place[members] = np.arange(len(members))
             entries = place[starts]
-        found = _walk(points, links, queries, entries, beam)
-        starts = members[found]
-    points, links = vectors[layers[0][0]], layers[0][1]
-    query, vector = _spread(points, links, queries, found, threshold)
-    return query, layers[0][0][vector]
+        starts = members[_walk(vectors[members], links, queries, entries, beam)]
+    return starts
 
 
 def _walk(points, links, queries, entries, beam) -> np.ndarray:
@@ -122,10 +138,9 @@ def _walk(points, links, queries, entries, beam) -> np.ndarray:
     return np.where(best >= 0, best, best[:, :1].clip(0))
 
 
-def _spread(points, links, queries, found, threshold) -> tuple[np.ndarray, np.ndarray]:
-    """From the points found, follow links to all further points within the threshold."""
+def _spread(points, links, queries, pairs, threshold) -> tuple[np.ndarray, np.ndarray]:
+    """From the pairs of query and point given, follow links to all further points within the threshold."""
     n = len(points)
-    pairs = np.unique(np.arange(len(queries))[:, None] * n + found)
     near = lambda p: np.einsum("ij,ij->i", queries[p // n], points[p % n]) >= threshold
     fresh = pairs[near(pairs)]
     kept, seen = fresh, fresh
@@ -139,14 +154,17 @@ def _spread(points, links, queries, found, threshold) -> tuple[np.ndarray, np.nd
     return kept // n, kept % n
 
 
-def audited_search(vectors: np.ndarray, layers, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def audited_search(vectors: np.ndarray, layers, queries: np.ndarray, own: np.ndarray,
+                   threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Search with wider and wider beams until a sample finds ``RECALL`` of its true links."""
     sample = np.random.default_rng(1).permutation(len(queries))[:_AUDITED]
     truth = int((queries[sample] @ vectors.T >= threshold).sum())
     beam = _BEAM
-    while beam < len(vectors) and truth and len(search(vectors, layers, queries[sample], threshold, beam)[0]) < RECALL * truth:
+    while truth and beam < len(vectors):
+        if len(search(vectors, layers, queries[sample], own[sample], threshold, beam)[0]) >= RECALL * truth:
+            break
         beam *= 2
-    parts = [search(vectors, layers, queries[i:i + 256], threshold, beam) for i in range(0, len(queries), 256)]
+    parts = [search(vectors, layers, queries[i:i + 256], own[i:i + 256], threshold, beam) for i in range(0, len(queries), 256)]
     return (np.concatenate([q + 256 * i for i, (q, _) in enumerate(parts)]), np.concatenate([v for _, v in parts]))
 
 
@@ -226,7 +244,10 @@ def embedding_links(embeddings: DataFrame, threshold: float = 0.95, id_column: s
             place = np.full(len(links) + 1, -1, np.int32)
             place[members] = np.arange(len(members))
             layers.append((members, place[np.array([links[i][level] for i in members])]))
-        q, v = audited_search(exact.astype(np.float32), layers, asked.astype(np.float32), threshold - _SLACK)
+        order = np.argsort(shard["node"].to_numpy())
+        near = order[np.searchsorted(shard["node"].to_numpy(), block["node"].to_numpy(), sorter=order).clip(max=len(order) - 1)]
+        own = np.where(shard["node"].to_numpy()[near] == block["node"].to_numpy(), near, -1)
+        q, v = audited_search(exact.astype(np.float32), layers, asked.astype(np.float32), own, threshold - _SLACK)
         node, other = block["node"].to_numpy()[q], shard["node"].to_numpy()[v]
         right = (np.einsum("ij,ij->i", asked[q], exact[v]) >= threshold) & (node != other)
         found = np.bincount(q[right], shard["copies"].to_numpy()[v[right]], block.num_rows).astype(np.int64)
