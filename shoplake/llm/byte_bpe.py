@@ -20,12 +20,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from .tables import map_batches
+from .tables import map_batches, text_groups
 
 # How texts are split into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct pieces of text a worker remembers, and characters it encodes or decodes at a time.
-_KEPT = 1_500_000
+_KEPT = 900_000
 _CHARACTERS = 8_000_000
 # Words of more bytes than this are encoded by a query that contracts many pairs of a word at once.
 _LONG = 256
@@ -137,7 +137,7 @@ class Tokenizer:
         # Ids as bytes, by word, and by what stands between two spaces.
         self.words: dict[str, bytes] = {}
         self.spaced: dict[str, bytes | None] = {}
-        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         # Bytes stand as the characters of the same code, since text can be aggregated.
         vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()),
                                "bytes": [t.decode("latin-1") for t in ranks]})
@@ -205,18 +205,6 @@ class Tokenizer:
 _LAST: dict[str, Tokenizer] = {}
 
 
-def _groups(texts: list[str | None]) -> list[list[str | None]]:
-    """Neighbouring texts of together about ``_CHARACTERS`` characters."""
-    groups, size = [[]], 0
-    for t in texts:
-        if size > _CHARACTERS:
-            groups.append([])
-            size = 0
-        groups[-1].append(t)
-        size += len(t or "")
-    return groups
-
-
 def _per_task(df: DataFrame, ranks: dict[bytes, int], pattern: str, schema: str,
               compute: Callable[[Tokenizer, dict], dict]) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
@@ -235,7 +223,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_column: str =
                  pattern: str = SPLIT_PATTERN) -> DataFrame:
     """(id, ids) for every row: the token ids of its whole text, none for null."""
     def compute(tokenizer, rows):
-        return {"id": rows["id"], "ids": [i for g in _groups(rows["text"]) for i in tokenizer.encode_all(g)]}
+        return {"id": rows["id"], "ids": [i for g in text_groups(rows["text"], _CHARACTERS) for i in tokenizer.encode_all(g)]}
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
@@ -260,7 +248,7 @@ def round_trip(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "
     """
     def compute(tokenizer, rows):
         out = {"id": rows["id"], "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
-        for group in _groups(rows["text"]):
+        for group in text_groups(rows["text"], _CHARACTERS):
             encoded = tokenizer.encode_all(group)
             out["n_tokens"] += map(len, encoded)
             out["ids_sha256"] += (hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in encoded)

@@ -9,8 +9,6 @@ a mixed text; the language with the most letters is the text's own.
 from __future__ import annotations
 
 import re
-import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from .tables import map_batches
+from .tables import map_batches, text_groups
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -29,8 +27,9 @@ SWITCH = 12.0
 SCRIPT_SHARE = 0.01
 # Documents per language to learn from, about; the others change the letter statistics little.
 SAMPLE = 2_000
-# Distinct words whose scores a task keeps at a time.
-_KEPT_WORDS = 300_000
+# Distinct words whose scores a task keeps at a time, and characters it works on at a time.
+_KEPT_WORDS = 500_000
+_CHARACTERS = 2_000_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 # First and last code point of the letters of each script.
@@ -52,63 +51,70 @@ SCRIPTS = {
 }
 
 
-def script_of(word: str) -> str:
-    """Script of the first letter; ``other`` outside the listed ranges."""
-    code = ord(word[0])
-    return next((s for s, ranges in SCRIPTS.items() for a, b in ranges if a <= code <= b), "other")
+_RANGES = sorted((a, b, i) for i, ranges in enumerate(SCRIPTS.values()) for a, b in ranges)
+_FIRST, _LAST, _SCRIPT = (np.array(x) for x in zip(*_RANGES))
+OTHER = len(SCRIPTS)
 
 
-def letter_groups(word: str) -> list[int]:
-    """Hash buckets of all groups of three letters, with a space at either end of the word."""
-    spaced = f" {word} "
-    return [zlib.crc32(spaced[i:i + 3].encode("utf-8", "replace")) % BUCKETS for i in range(len(spaced) - 2)]
+def scripts_of(words: list[str]) -> np.ndarray:
+    """Number of the script of each word's first letter; ``OTHER`` outside the listed ranges."""
+    codes = np.fromiter((ord(w[0]) for w in words), np.int64, len(words))
+    at = np.searchsorted(_FIRST, codes, "right") - 1
+    return np.where((at >= 0) & (codes <= _LAST[at]), _SCRIPT[at], OTHER)
+
+
+def letter_groups(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash buckets of all groups of three letters, and where each word's begin.
+
+    Each word has a space at either end, so one of n letters has n groups.
+    """
+    text = " " + " ".join(words) + " "
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+    groups = (codes[:-2] * 1_000_003 + codes[1:-1] * 8_191 + codes[2:] * 131) % 2_147_483_647 % BUCKETS
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    return groups[codes[1:-1] != 32], np.cumsum(lengths) - lengths
 
 
 class LanguageModel:
-    """Scores of words by language, from counted letter groups and scripts."""
-
-    def __init__(self, groups: dict[str, Counter], scripts: dict[str, Counter]):
-        self.languages = sorted(groups)
-        counts = np.zeros((BUCKETS, len(self.languages)))
-        for k, lang in enumerate(self.languages):
-            for bucket, n in groups[lang].items():
-                counts[bucket, k] = n
-        self.scores = np.log((counts + 0.1) / (counts.sum(0) + 0.1 * BUCKETS)).astype(np.float32)
-        self.written_in = {
-            s: np.array([scripts[lang][s] >= SCRIPT_SHARE * scripts[lang].total() for lang in self.languages])
-            for s in {s for c in scripts.values() for s in c}}
-
-    def word_scores(self, word: str) -> np.ndarray:
-        """Log-likelihood of the word in each language, less the best; out of reach in languages of other scripts."""
-        scores = self.scores[letter_groups(word)].sum(0)
-        fits = self.written_in.get(script_of(word))
-        if fits is not None and fits.any():
-            scores = np.where(fits, scores, scores.max() - 1000)
-        return scores - scores.max()
+    """Scores of words by language, from counts of letter groups and of the scripts of words."""
+
+    def __init__(self, languages: list[str], groups: np.ndarray, scripts: np.ndarray):
+        self.languages = languages
+        self.scores = np.log((groups + 0.1) / (groups.sum(0) + 0.1 * BUCKETS)).astype(np.float32)
+        self.written_in = (scripts > 0) & (scripts >= SCRIPT_SHARE * scripts.sum(0))
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Log-likelihood of each word in each language, less the best; out of reach in languages of other scripts."""
+        groups, starts = letter_groups(words)
+        scores = np.add.reduceat(self.scores[groups], starts, axis=0)
+        fits = self.written_in[scripts_of(words)]
+        scores = np.where(fits | ~fits.any(1, keepdims=True), scores, scores - 1e6)
+        return scores - scores.max(1, keepdims=True)
 
 
 def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     """The language of each word on the path of greatest score, where each change costs ``switch``.
 
     First the best single language is tried.  If no stretch of words gains
-    more than ``switch`` in any other one, no path with changes is better.
+    more than half of ``switch`` in another one, no path with changes is
+    better: one of two or more stretches has at most twice as many as changes.
     """
     main = int(scores.sum(0).argmax())
     gains = np.cumsum(np.vstack([np.zeros(scores.shape[1]), scores - scores[:, [main]]]), 0)
-    if (gains - np.minimum.accumulate(gains, 0)).max() <= switch:
+    if (gains - np.minimum.accumulate(gains, 0)).max() <= switch / 2:
         return np.full(len(scores), main)
-    total, came_from = scores[0].astype(float), np.empty(scores.shape, np.int32)
-    stay = np.arange(scores.shape[1])
-    for i in range(1, len(scores)):
-        top = int(total.argmax())
-        changed = total[top] - switch > total
-        came_from[i] = np.where(changed, top, stay)
-        total = np.where(changed, total[top] - switch, total) + scores[i]
-    path = np.empty(len(scores), np.int64)
-    path[-1] = total.argmax()
-    for i in range(len(scores) - 1, 0, -1):
-        path[i - 1] = came_from[i, path[i]]
-    return path
+    # Plain numbers: with few languages, this is faster than an array step for each word.
+    rows = scores.tolist()
+    total, steps = rows[0], []
+    for row in rows[1:]:
+        best = max(total)
+        top, moved = total.index(best), best - switch
+        steps.append([top if moved > t else k for k, t in enumerate(total)])
+        total = [(moved if moved > t else t) + s for t, s in zip(total, row)]
+    path = [total.index(max(total))]
+    for came_from in reversed(steps):
+        path.append(came_from[path[-1]])
+    return np.array(path[::-1])
 
 
 def learn_languages(documents: DataFrame, text_column: str = "text", lang_column: str = "lang",
@@ -125,52 +131,51 @@ def learn_languages(documents: DataFrame, text_column: str = "text", lang_column
     share = F.element_at(F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, sample / n))), F.col("lang"))
     chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
 
+    languages = sorted(sizes)
+
     def start():
         def compute(batch):
-            counts = Counter()
+            counts = np.zeros((len(languages), BUCKETS + OTHER + 1), np.int64)
             for lang, text in zip(batch["lang"], batch["text"]):
-                for word, n in Counter(_WORD.findall(text.lower())).items():
-                    counts[lang, "script", script_of(word)] += n
-                    for g in letter_groups(word):
-                        counts[lang, "group", str(g)] += n
-            lang, kind, name = zip(*counts) if counts else ((), (), ())
-            return {"lang": lang, "kind": kind, "name": name, "n": list(counts.values())}
+                if words := _WORD.findall(text.lower()):
+                    row = counts[languages.index(lang)]
+                    row[:BUCKETS] += np.bincount(letter_groups(words)[0], minlength=BUCKETS)
+                    row[BUCKETS:] += np.bincount(scripts_of(words), minlength=OTHER + 1)
+            lang, place = np.nonzero(counts)
+            return {"lang": lang, "place": place, "n": counts[lang, place]}
         return compute
 
-    counted = (map_batches(chosen, start, "lang string, kind string, name string, n long")
-               .groupBy("lang", "kind", "name").agg(F.sum("n").alias("n")).collect())
-    groups = {lang: Counter() for lang in sizes}
-    scripts = {lang: Counter() for lang in sizes}
-    for r in counted:
-        if r["kind"] == "script":
-            scripts[r["lang"]][r["name"]] = r["n"]
-        else:
-            groups[r["lang"]][int(r["name"])] = r["n"]
-    return LanguageModel(groups, scripts)
+    counts = np.zeros((BUCKETS + OTHER + 1, len(languages)))
+    for r in map_batches(chosen, start, "lang int, place int, n long").groupBy("lang", "place").agg(F.sum("n").alias("n")).collect():
+        counts[r["place"], r["lang"]] = r["n"]
+    return LanguageModel(languages, counts[:BUCKETS], counts[BUCKETS:])
 
 
 class Identifier:
     """Labels texts with a model, and keeps the scores of the words it has met."""
 
     def __init__(self, model: LanguageModel | None):
-        self.model, self.places, self.table = model, {}, []
+        self.model, self.places = model, {}
+        self.table = np.empty((0, len(model.languages) if model else 0), np.float32)
 
-    def __call__(self, text: str | None) -> dict:
-        words = _WORD.findall((text or "").lower())
-        if not words or self.model is None:
-            return {"lang": UNKNOWN, "score": 0.0, "spans": []}
+    def label_all(self, texts: list[str | None]) -> list[dict]:
+        words = [_WORD.findall((t or "").lower()) if self.model else [] for t in texts]
         if len(self.places) > _KEPT_WORDS:
-            self.places.clear()
-            self.table.clear()
-        for w in set(words).difference(self.places):
-            self.places[w] = len(self.table)
-            self.table.append(self.model.word_scores(w))
-        path = best_path(np.array([self.table[self.places[w]] for w in words]))
+            self.places, self.table = {}, self.table[:0]
+        if new := list({w for own in words for w in own}.difference(self.places)):
+            self.places.update(zip(new, range(len(self.table), len(self.table) + len(new))))
+            self.table = np.vstack([self.table, self.model.word_scores(new)])
+        return [self._label(own) for own in words]
+
+    def _label(self, words: list[str]) -> dict:
+        if not words:
+            return {"lang": UNKNOWN, "score": 0.0, "spans": []}
+        path = best_path(self.table[np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))])
         names = self.model.languages
         letters = np.bincount(path, np.fromiter(map(len, words), float, len(words)), len(names))
         best = int(letters.argmax())
-        starts = np.flatnonzero(np.diff(path, prepend=-1))
-        spans = [{"lang": names[path[a]], "first_word": int(a), "n_words": int(b - a)}
+        starts = np.flatnonzero(np.diff(path, prepend=-1)).tolist()
+        spans = [{"lang": names[path[a]], "first_word": a, "n_words": b - a}
                  for a, b in zip(starts, [*starts[1:], len(path)])]
         return {"lang": names[best], "score": float(letters[best] / letters.sum()), "spans": spans}
 
@@ -190,6 +195,6 @@ def language_of(spark: SparkSession, model: LanguageModel | None) -> Callable[[C
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         identifier = Identifier(shared.value)
         for texts in batches:
-            yield pa.array([identifier(t) for t in texts.to_pylist()], kind)
+            yield pa.array([x for some in text_groups(texts.to_pylist(), _CHARACTERS) for x in identifier.label_all(some)], kind)
 
     return identify

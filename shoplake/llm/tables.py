@@ -40,3 +40,15 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[[dict[str, list]], d
                 yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def text_groups(texts: list[str | None], characters: int) -> list[list[str | None]]:
+    """The texts in groups of neighbours, each of about as many ``characters``; a longer text ends its group."""
+    groups, size = [[]], 0
+    for text in texts:
+        if size > characters:
+            groups.append([])
+            size = 0
+        groups[-1].append(text)
+        size += len(text or "")
+    return groups

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .folds import small_if_measured
-from .tables import map_batches
+from .tables import map_batches, stored
 
 BUCKETS = 1 << 20
 DISCOUNT = 3.0
@@ -62,20 +62,21 @@ def learn_toxic_words(documents: DataFrame, labels: DataFrame, id_column: str =
         return compute
 
     pairs = map_batches(labelled, start, "toxic int, word int, before int").distinct()
-    rows = pairs.groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"),
-                                     F.count_if(F.col("toxic") == 1).alias("toxic")).collect()
-    if not rows:
+    counts = stored(pairs.groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"),
+                                              F.count_if(F.col("toxic") == 1).alias("toxic")), "word_counts")
+    freed = lambda name: F.sum(F.least(F.col(name), F.lit(DISCOUNT)))
+    totals = counts.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"),
+                        freed("ordinary").alias("freed_ordinary"), freed("toxic").alias("freed_toxic")).first()
+    if not totals["ordinary"] or not totals["toxic"]:
         return {}
-    table = np.array([tuple(r) for r in rows], np.float64)
-    words, counts = table[:, 0].astype(int), table[:, 1:]
-    totals = counts.sum(0)
-    if not totals.all():
-        return {}
-    shared = (counts.sum(1) + 0.5) / (counts.sum() + 0.5 * BUCKETS)
-    freed = np.minimum(counts, DISCOUNT).sum(0) / totals
-    likelihood = np.maximum(counts - DISCOUNT, 0) / totals + freed * shared[:, None]
-    evidence = np.log(likelihood[:, 1] / likelihood[:, 0]) - MARGIN
-    return {int(w): float(e) for w, e in zip(words, evidence) if e > 0}
+    both = totals["ordinary"] + totals["toxic"]
+    shared = (F.col("ordinary") + F.col("toxic") + 0.5) / (both + 0.5 * BUCKETS)
+
+    def likelihood(name):
+        return (F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + totals[f"freed_{name}"] * shared) / totals[name]
+
+    evidence = F.log(likelihood("toxic") / likelihood("ordinary")) - MARGIN
+    return {r["word"]: r["evidence"] for r in counts.select("word", evidence.alias("evidence")).filter("evidence > 0").collect()}
 
 
 def toxicity(text: str | None, evidence: dict[int, float]) -> float:
