@@ -26,7 +26,7 @@ from .tables import map_batches, text_groups
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct pieces of text a worker remembers, and characters it encodes or decodes at a time.
 _KEPT = 900_000
-_CHARACTERS = 8_000_000
+_CHARACTERS = 2_000_000
 # Words of more bytes than this are encoded by a query that contracts many pairs of a word at once.
 _LONG = 256
 
@@ -137,7 +137,7 @@ class Tokenizer:
         # Ids as bytes, by word, and by what stands between two spaces.
         self.words: dict[str, bytes] = {}
         self.spaced: dict[str, bytes | None] = {}
-        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "150MB"})
         # Bytes stand as the characters of the same code, since text can be aggregated.
         vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()),
                                "bytes": [t.decode("latin-1") for t in ranks]})
