@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 _NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def member(v: Column, name: str) -> Column:
@@ -39,9 +40,11 @@ def read_string(value: Column, k: Column, strict: bool = False) -> tuple[Column,
 
 
 def read_double(value: Column, k: Column) -> tuple[Column, Column]:
-    """A JSON number or a numeric string."""
+    """A finite JSON number, or a string that writes one in decimal digits."""
+    text = F.try_variant_get(value, "$", "string")
     number = (F.when(k.rlike(_NUMERIC_KIND), F.try_variant_get(value, "$", "double"))
-               .when(k == "STRING", F.try_variant_get(value, "$", "string").try_cast("double")))
+               .when((k == "STRING") & text.rlike(_NUMBER), text.try_cast("double")))
+    number = F.when(F.abs(number) < float("inf"), number)
     return number, is_given(k) & number.isNull()
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from .functions.times import received_second
+from .functions.times import received_second, utc_wall_clock
 from .operators import (audits, baskets, clicks, dimensions, fraud, orders, payloads, quality, rfm, sales,
                         serving, staging)
 from .operators.currency import convert_order_currency as _convert
@@ -251,8 +251,11 @@ def check_unique(spark: SparkSession, source_dir: str, table: str = "order_feed"
     return quality.check_unique(_t(spark, source_dir, table), column)
 
 
-def check_positive(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_positive(_current(spark, source_dir), "total_amount", "order_id")
+def check_positive(spark: SparkSession, source_dir: str, table: str | None = None, column: str = "total_amount",
+                   key: str = "order_id") -> DataFrame:
+    """Rows of an input table, or by default of the keyed orders, whose ``column`` is not positive."""
+    rows = _current(spark, source_dir) if table is None else _t(spark, source_dir, table)
+    return quality.check_positive(rows, column, key)
 
 
 def check_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -320,7 +323,7 @@ def buffer_file_time(file_name: Column | str = "file_name") -> Column:
     """The write time stamped in a buffer file name ``buffer_<yyyyMMdd_HHmmss>_...``."""
     col = F.col(file_name) if isinstance(file_name, str) else file_name
     stamp = F.regexp_extract(col, r"buffer_(\d{8}_\d{6})", 1)
-    return F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX")).cast("timestamp_ntz")
+    return utc_wall_clock(F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX")))
 
 
 def route_envelopes(spark: SparkSession, source_dir: str, envelope_type: str = "order") -> DataFrame:
@@ -402,7 +405,7 @@ def land_click_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def windowed_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly event-time order counts from the order stream (21-day lateness)."""
+    """Hourly event-time order counts from the order stream, however late an order arrives."""
     from .session import work_dir
     from .streaming.windows import run_windowed_counts
     root = work_dir(spark, "windowed_order_counts")

@@ -34,6 +34,8 @@ def rate_intervals(history: DataFrame) -> DataFrame:
 def convert_order_currency(orders: DataFrame, history: DataFrame) -> DataFrame:
     """One row per order and target currency with the rate in effect and the converted total.
 
+    An order in a currency without rates keeps one row, with a null target.
+
     Intervals are split into the days of the rates' own span; an order's day
     is clamped into that span, so orders before the first or after the last
     snapshot meet the open-ended first or last interval.
@@ -51,7 +53,7 @@ def convert_order_currency(orders: DataFrame, history: DataFrame) -> DataFrame:
         daily, (base_orders["base_currency"] == daily["base_currency"])
         & (base_orders["__rate_day"] == daily["rate_day"])
         & (base_orders["created_at"] >= daily["valid_from"])
-        & (base_orders["created_at"] < daily["valid_to"]), "inner")
+        & (base_orders["created_at"] < daily["valid_to"]), "left")
     return joined.select(
         "order_id", "created_at", base_orders["base_currency"].alias("currency"), "total_amount",
         "target_currency", "rate", "rate_updated_at",

@@ -7,7 +7,7 @@ upserted by alert id and never retracted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..schemas import ALERT_COLUMNS
 from .rfm import _as_of_column
@@ -108,12 +108,18 @@ def cross_border_risk(orders: DataFrame, clicks: DataFrame | None = None) -> Dat
                            .alias("city_country")))
     flagged = orders.join(profile, "city", "left")
     signals = flagged.withColumn(
-        "city_mismatch", F.col("city_country").isNotNull() & (F.col("country") != F.col("city_country")))
+        "city_mismatch", F.col("city_country").isNotNull() & (F.col("country") != "")
+        & (F.col("country") != F.col("city_country")))
     if clicks is not None:
-        last_click = (clicks.filter(F.col("customer_id").isNotNull() & F.col("country").isNotNull())
-                            .groupBy("customer_id")
-                            .agg(F.max_by("country", F.struct("event_time", "message_id")).alias("click_country")))
-        signals = signals.join(last_click, "customer_id", "left").withColumn(
+        seen = clicks.filter("customer_id is not null and country is not null").select(
+            "customer_id", F.col("event_time").alias("__time"), F.col("country").alias("__click"), F.lit(None).alias("order_id"))
+        placed = orders.filter("customer_id is not null").select(
+            "customer_id", F.col("created_at").alias("__time"), F.lit(None).alias("__click"), "order_id")
+        before = Window.partitionBy("customer_id").orderBy("__time", F.col("order_id").isNotNull(), "__click")
+        last_click = (seen.unionByName(placed)
+                      .withColumn("click_country", F.last("__click", ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, 0)))
+                      .filter("order_id is not null").select("order_id", "click_country"))
+        signals = signals.join(last_click, "order_id", "left").withColumn(
             "click_mismatch", F.col("click_country").isNotNull() & (F.col("country") != "")
             & (F.col("country") != F.col("click_country")))
     else:

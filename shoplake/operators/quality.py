@@ -110,12 +110,12 @@ CHECK_POSITIVE_SQL = _check_positive_sql()
 
 
 def _quality_report_sql() -> str:
-    from .dimensions import DIM_CUSTOMERS_SQL
+    from .staging import STG_CUSTOMERS_SQL
     from .orders import CURRENT_ORDERS_SQL
     from .sales import FCT_DAILY_SALES_SQL
     from .staging import STG_ORDERS_SQL
     sources = {"raw_orders": CURRENT_ORDERS_SQL, "stg_orders": STG_ORDERS_SQL,
-               "dim_customers": DIM_CUSTOMERS_SQL, "fct_daily_sales": FCT_DAILY_SALES_SQL}
+               "dim_customers": STG_CUSTOMERS_SQL, "fct_daily_sales": FCT_DAILY_SALES_SQL}
     parts = []
     for table, column, check in CONTRACT:
         src = f"({sources[table]}) s"

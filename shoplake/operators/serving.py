@@ -106,7 +106,8 @@ def table_row_counts(orders: DataFrame, dim_customers: DataFrame, dim_products:
 
 # Reference SQL (DuckDB, over the input tables as views).
 def _reference_sql():
-    from .dimensions import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL
+    from .dimensions import DIM_PRODUCTS_SQL
+    from .staging import STG_CUSTOMERS_SQL
     from .orders import CURRENT_ORDERS_SQL
     from .sales import FCT_DAILY_SALES_SQL, GOLD_CATEGORY_SALES_SQL
     from ..sources.extracts import CURRENT_CUSTOMERS_SQL, CURRENT_PRODUCTS_SQL
@@ -140,7 +141,7 @@ SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, category) AS INTEGER
     preview = (f"SELECT customer_id, first_name, last_name, country, tier, loyalty_points "
                f"FROM ({CURRENT_CUSTOMERS_SQL}) c ORDER BY customer_id LIMIT 10")
     counts = (f"SELECT 'raw_orders' AS table_name, count(*) AS row_count FROM ({CURRENT_ORDERS_SQL}) a "
-              f"UNION ALL SELECT 'dim_customers', count(*) FROM ({DIM_CUSTOMERS_SQL}) b "
+              f"UNION ALL SELECT 'dim_customers', count(*) FROM ({STG_CUSTOMERS_SQL}) b "
               f"UNION ALL SELECT 'dim_products', count(*) FROM ({DIM_PRODUCTS_SQL}) c "
               f"UNION ALL SELECT 'fct_daily_sales', count(*) FROM ({FCT_DAILY_SALES_SQL}) d")
     return kpis, trend, top, latest, ranking, listing, preview, counts

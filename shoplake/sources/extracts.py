@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..functions.times import parse_instant
-from ..operators.upsert import latest_per_key, upsert
+from ..operators.upsert import latest_per_key
 
 CUSTOMER_COLUMNS = ["customer_id", "load_id", "first_name", "last_name", "email", "country", "tier",
                     "loyalty_points", "preferences__preferred_category",
@@ -36,12 +36,12 @@ def ingest_api_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_customers(stored: DataFrame | None, records: DataFrame) -> DataFrame:
-    """Replace stored customers by id with the newest loaded record, insert new ones, keep the rest."""
+    """The record of the greatest load per customer id, over what is stored and what is new."""
     flat = flatten_nested(records) if "preferences" in records.columns else records
     newest = latest_per_key(flat, ["customer_id"], ["load_id"])
     if stored is None:
         return newest
-    return upsert(stored, newest, ["customer_id"])
+    return latest_per_key(stored.unionByName(newest, allowMissingColumns=True), ["customer_id"], ["load_id"])
 
 
 def current_customers(records: DataFrame) -> DataFrame:

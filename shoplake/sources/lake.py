@@ -8,6 +8,8 @@ Reading the root discovers every date partition.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..schemas import LAKE_PARTITIONS, ORDER_COLUMNS
@@ -15,9 +17,14 @@ from ..schemas import LAKE_PARTITIONS, ORDER_COLUMNS
 BATCH_COLUMN = "batch_id"
 
 
-def write_lake_orders(lake_rows: DataFrame, lake_root: str, batch_id: int | str = 0) -> None:
-    """Append one batch of lake rows; an empty batch writes nothing."""
-    rows = lake_rows.withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
+def write_lake_orders(lake_rows: DataFrame, lake_root: str, batch_id: int | str | None = None) -> None:
+    """Append one batch of lake rows; an empty batch writes nothing.
+
+    A batch that may be retried names itself with ``batch_id``, and replaces
+    what an earlier attempt wrote.  Without it every call adds its rows.
+    """
+    name = uuid.uuid4().hex if batch_id is None else str(batch_id)
+    rows = lake_rows.withColumn(BATCH_COLUMN, F.lit(name))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("compression", "snappy")
          .partitionBy(*LAKE_PARTITIONS, BATCH_COLUMN).parquet(lake_root))

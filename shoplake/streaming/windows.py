@@ -1,44 +1,39 @@
 """Event-time windowed order counts on the live order stream.
 
 Event time is the order's created_at (UTC), or its receive time when absent.
-A watermark bounds how late an order may be and still count; within it a
-repeated order id is counted once.  Counts are emitted in update mode and
-upserted by window, so each window holds its latest count.
+The stream keeps the event time of each accepted message; a window counts the
+orders whose last arrival falls into it.  An order counts once however late
+it arrives, and the counts do not depend on how the stream was cut into batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.times import utc_wall_clock
+from ..operators.orders import with_landing_fields
 from ..operators.upsert import latest_per_key
 from . import keyed_log
 
+_EVENTS = "order_id string, event_time timestamp_ntz, message_id long"
 
-def order_event_time() -> F.Column:
-    spaced = F.regexp_replace(F.col("created_at"), r"^(\d{4}-\d{2}-\d{2})T", "$1 ")
-    created = F.try_to_timestamp(F.concat(spaced, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
-    return F.coalesce(created, F.col("received_at"))
 
-
-def windowed_order_counts(feed: DataFrame, window: str = "1 hour", lateness: str = "21 days") -> DataFrame:
-    """Streaming counts of distinct orders per event-time window."""
-    accepted = feed.filter(F.col("order_id").isNotNull()).withColumn("event_time", order_event_time())
-    deduped = accepted.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["order_id"])
-    return (deduped.groupBy(F.window("event_time", window).alias("w"))
-                   .agg(F.count(F.lit(1)).alias("orders"))
-                   .select(utc_wall_clock(F.col("w.start")).alias("window_start"),
-                           utc_wall_clock(F.col("w.end")).alias("window_end"), "orders"))
+def count_by_window(events: DataFrame, window: str = "1 hour") -> DataFrame:
+    """Orders per event-time window, each by its last arrival."""
+    return (latest_per_key(events, ["order_id"], ["message_id"])
+            .groupBy(F.window("event_time", window).alias("w")).agg(F.count(F.lit(1)).alias("orders"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders"))
 
 
 def run_windowed_counts(spark: SparkSession, feed: DataFrame, out_root: str, checkpoint: str,
-                        window: str = "1 hour", lateness: str = "21 days") -> DataFrame:
-    """Run to the end of the input and return the latest count of every window."""
+                        window: str = "1 hour") -> DataFrame:
+    """Run to the end of the input and return the count of every window."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed_log.write_batch(batch, out_root, batch_id)
-    query = (windowed_order_counts(feed, window, lateness).writeStream.outputMode("update")
-             .foreachBatch(write).option("checkpointLocation", checkpoint)
+        accepted = with_landing_fields(batch).filter(F.col("reject_reason").isNull())
+        keyed_log.write_batch(accepted.select("order_id", F.col("landed_created_at").alias("event_time"), "message_id"),
+                              out_root, batch_id)
+    query = (feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    log = keyed_log.read_log(spark, out_root)
-    return latest_per_key(log, ["window_start"], ["batch_id"]).select("window_start", "window_end", "orders")
+    if not keyed_log.log_exists(spark, out_root):
+        return count_by_window(keyed_log.empty_like(spark, _EVENTS), window)
+    return count_by_window(keyed_log.read_log(spark, out_root), window)

@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 import pandas as pd
 
 from shoplake import jobs
-from shoplake.sources.tables import read_table
 
 from .conftest import data_dir
 
@@ -51,15 +50,24 @@ def test_cross_border_city_signal(spark):
         if o.city and o.country:
             counts[o.city][o.country] += 1
     usual = {city: min(c, key=lambda k: (-c[k], k)) for city, c in counts.items()}
-    want = {o.order_id for o in orders if o.city in usual and o.country != usual[o.city]}
+    want = {o.order_id for o in orders if o.city in usual and o.country and o.country != usual[o.city]}
     got = {r.order_id for r in jobs.cross_border_risk(spark, sf).collect() if r.city_mismatch}
     assert got == want
 
 
 def test_windowed_counts_cover_every_order_once(spark):
     sf = data_dir(SF)
-    feed = read_table(spark, sf, "order_feed")
-    orders = {r.order_id for r in feed.filter("order_id is not null").select("order_id").collect()}
+    orders = jobs.current_orders(spark, sf).collect()
     counts = jobs.windowed_order_counts(spark, sf).collect()
     assert sum(r.orders for r in counts) == len(orders)
     assert all((r.window_end - r.window_start).total_seconds() == 3600 for r in counts)
+
+
+def test_last_click_before_the_order_decides(spark):
+    from shoplake.operators.fraud import cross_border_risk
+    orders = spark.createDataFrame([("O1", "C1", "", "DE", 1.0, False, 10), ("O2", "C1", "", "", 1.0, False, 10)],
+                                   "order_id string, customer_id string, city string, country string, "
+                                   "total_amount double, is_fraud_suspect boolean, created_at int")
+    clicks = spark.createDataFrame([("C1", "FR", 5, 1), ("C1", "DE", 20, 2)],
+                                   "customer_id string, country string, event_time int, message_id long")
+    assert [(r.order_id, r.click_country) for r in cross_border_risk(orders, clicks).collect()] == [("O1", "FR")]

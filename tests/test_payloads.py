@@ -54,12 +54,14 @@ def test_payload_rejects(spark):
              _order(order_id="O4", total_amount="abc"), _order(order_id="O5", item_count=2.5),
              _order(order_id="O6", is_fraud_suspect="yes"), _order(order_id="O7", created_at="soon"),
              _order(order_id="O8", subtotal=True), _order(order_id="O9", city={"name": "x"}),
-             _order(order_id="O10", item_count=2.0)]
+             _order(order_id="O10", item_count=2.0), _order(order_id="O11", total_amount="12.5d"),
+             _order(order_id="O12", total_amount="NaN")]
     lines = route_envelopes(_lines(spark, texts))
     reasons = {r.line_no: r.reason for r in payload_rejects(lines, INGEST).collect()}
     assert reasons == {1: "missing_order_id", 2: "missing_order_id", 3: "missing_order_id",
                        4: "bad_total_amount", 5: "bad_item_count", 6: "bad_is_fraud_suspect",
-                       7: "bad_created_at", 8: "bad_subtotal", 9: "bad_city"}
+                       7: "bad_created_at", 8: "bad_subtotal", 9: "bad_city", 11: "bad_total_amount",
+                       12: "bad_total_amount"}
     kept = flatten_order_payloads(lines, F.lit(INGEST)).collect()
     assert [(r.order_id, r.item_count) for r in kept] == [("O10", 2)]
 

@@ -66,7 +66,7 @@ def test_gold_batch_and_lake_metrics_equal_their_queries(spark, sf_dir):
     assert counts["gold_daily_sales"] == jobs.gold_daily_sales(spark, sf_dir).count()
     assert _rows(spark.read.parquet(f"{root}/exp/gold_category_sales.parquet")) == \
         _rows(jobs.gold_category_sales(spark, sf_dir))
-    write_lake_orders(orders.landed_orders(feed), f"{root}/lake")
+    write_lake_orders(orders.landed_orders(feed), f"{root}/lake", batch_id=0)
     assert glob.glob(f"{root}/lake/year=2026/month=*/day=*/batch_id=0/*.parquet")
     run_lake_metrics(spark, f"{root}/lake", f"{root}/exp")
     assert _rows(spark.read.parquet(f"{root}/exp/lake_customer_rfm.parquet")) == \

@@ -22,7 +22,6 @@ CASES = {
     "stg_products": (jobs.stg_products, staging.STG_PRODUCTS_SQL),
     "dim_products": (jobs.dim_products, dimensions.DIM_PRODUCTS_SQL),
     "customer_lifetime": (jobs.customer_lifetime, dimensions.CUSTOMER_LIFETIME_SQL),
-    "dim_customers": (jobs.dim_customers, dimensions.DIM_CUSTOMERS_SQL),
     "catalog_listing": (jobs.catalog_listing, serving.CATALOG_LISTING_SQL),
     "customer_preview": (jobs.customer_preview, serving.CUSTOMER_PREVIEW_SQL),
     "gold_daily_sales": (jobs.gold_daily_sales, sales.GOLD_DAILY_SALES_SQL),

@@ -114,3 +114,26 @@ def test_kafka_style_arrival_order(spark):
     handler = OrderIngest(spark, paths, arrival_order=KAFKA_ARRIVAL_ORDER)
     handler(rows, 0)
     assert [r.total_amount for r in handler.current_orders().collect()] == [2.0]
+
+
+def test_appends_to_the_lake_add_up(spark):
+    from shoplake.sources.lake import write_lake_orders
+    from .rows import feed, feed_row
+    root = tempfile.mkdtemp(prefix="appends-", dir="/tmp")
+    for name in ("A", "B"):
+        write_lake_orders(orders.landed_orders(feed(spark, [feed_row(1, name)])), root)
+    assert {r.order_id for r in read_lake_orders(spark, root).collect()} == {"A", "B"}
+
+
+def test_window_counts_do_not_depend_on_batches_or_lateness(spark):
+    from shoplake.streaming.windows import run_windowed_counts
+    from .rows import feed, feed_row
+    rows = [feed_row(i, f"O{i}", created_at=f"2026-09-{i + 1:02d} 10:00:00") for i in range(1, 6)]
+    rows.append(feed_row(9, "LATE", created_at="2026-07-01 10:00:00"))
+    counts = []
+    for pieces in (1, 6):
+        work = tempfile.mkdtemp(prefix="windows-", dir="/tmp")
+        _split_feed(spark, feed(spark, rows), f"{work}/source", pieces)
+        stream = read_order_feed_stream(spark, f"{work}/source/*", max_files_per_trigger=1)
+        counts.append(_rows(run_windowed_counts(spark, stream, f"{work}/out", f"{work}/checkpoint")))
+    assert counts[0] == counts[1] and len(counts[0]) == 6
