@@ -95,7 +95,8 @@ def test_mix_comes_near_its_quotas(spark):
     for source, quota in quotas.items():
         assert abs(sum(r["size"] * r["copies"] for r in mixed if r["sources"] == [source]) - quota) <= 50
     assert len(mixed) == 901 and {r["copies"] for r in mixed} <= {0, 1, 2}
-    assert sorted(mixing.mix_sources(documents, quotas).collect()) == sorted(mixed) if all(r["sources"] for r in mixed) else True
+    again = {r["id"]: r["copies"] for r in mixing.mix_sources(documents, quotas).collect()}
+    assert again == {r["id"]: r["copies"] for r in mixed}
 
 
 def test_url_rules(spark):
