@@ -8,12 +8,24 @@ or those words as strings in any case.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 _NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+def once(df: DataFrame, keep: Sequence[str], *columns: Column) -> DataFrame:
+    """The columns named in ``keep`` and the new ``columns``, each evaluated one time per row.
+
+    After a plain select the optimizer copies costly expressions into every
+    later filter and column that uses them.  It does not move them across a
+    generator, so the row is built as the single element of an array.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 def member(v: Column, name: str) -> Column:
     """The member ``name`` of a JSON object as a variant; SQL null when absent."""
     return F.try_variant_get(v, f"$.{name}", "variant")
@@ -39,11 +51,16 @@ def read_string(value: Column, k: Column, strict: bool = False) -> tuple[Column,
     return text, is_given(k) & ~ok
 
 
+def decimal_number(text: Column) -> Column:
+    """The number that a text writes in decimal digits; null for any other text."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
 def read_double(value: Column, k: Column) -> tuple[Column, Column]:
     """A finite JSON number, or a string that writes one in decimal digits."""
     text = F.try_variant_get(value, "$", "string")
     number = (F.when(k.rlike(_NUMERIC_KIND), F.try_variant_get(value, "$", "double"))
-               .when((k == "STRING") & text.rlike(_NUMBER), text.try_cast("double")))
+               .when(k == "STRING", decimal_number(text)))
     number = F.when(F.abs(number) < float("inf"), number)
     return number, is_given(k) & number.isNull()
 

@@ -38,6 +38,14 @@ def _current(spark, source_dir) -> DataFrame:
     return orders.current_orders(_t(spark, source_dir, "order_feed"))
 
 
+def _stored_orders(spark, source_dir) -> DataFrame:
+    """The keyed orders, written once for jobs that read them several times."""
+    from .session import work_dir
+    path = f"{work_dir(spark, 'keyed_orders')}/orders"
+    _current(spark, source_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _customers(spark, source_dir) -> DataFrame:
     return extracts.current_customers(_t(spark, source_dir, "customer_records"))
 
@@ -184,7 +192,11 @@ def velocity_alerts(spark: SparkSession, source_dir: str, as_of=None) -> DataFra
 
 
 def fraud_alerts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return fraud.fraud_alerts(_current(spark, source_dir), _as_of(spark, source_dir, as_of))
+    """Upsert the alerts of the current orders into an alert table; returns the table."""
+    from .plans.refresh import run_fraud_detection
+    from .session import work_dir
+    return run_fraud_detection(spark, _stored_orders(spark, source_dir), f"{work_dir(spark, 'fraud')}/fraud_alerts",
+                               _as_of(spark, source_dir, as_of))
 
 
 def alert_summary(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -233,9 +245,11 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- quality and audits ----------------------------------------------------------
 
 def quality_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {"raw_orders": _current(spark, source_dir), "stg_orders": _staged(spark, source_dir),
-            "dim_customers": dim_customers(spark, source_dir),
-            "fct_daily_sales": fct_daily_sales(spark, source_dir)}
+    keyed = _stored_orders(spark, source_dir)
+    staged = staging.stg_orders(keyed)
+    customers = dimensions.dim_customers(stg_customers(spark, source_dir), dimensions.customer_lifetime(staged))
+    return {"raw_orders": keyed, "stg_orders": staged, "dim_customers": customers,
+            "fct_daily_sales": sales.fct_daily_sales(staged)}
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -331,9 +345,16 @@ def route_envelopes(spark: SparkSession, source_dir: str, envelope_type: str = "
 
 
 def flatten_order_payloads(spark: SparkSession, source_dir: str, ingest_time=None) -> DataFrame:
-    """Typed buffered orders; without ``ingest_time`` a missing created_at takes the file's stamp."""
+    """Typed buffered orders; without ``ingest_time`` a missing created_at takes the file's stamp.
+
+    Rejected payloads are kept with their reason in a quarantine beside the result.
+    """
+    from .session import work_dir
+    root = work_dir(spark, "order_payloads")
     routed = route_envelopes(spark, source_dir)
-    return payloads.flatten_order_payloads(routed, buffer_file_time() if ingest_time is None else ingest_time)
+    payloads.store_order_payloads(routed, buffer_file_time() if ingest_time is None else ingest_time,
+                                  f"{root}/orders", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/orders")
 
 
 def publish_order_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -462,8 +483,9 @@ def build_marts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     for name, df in (("raw_orders", _current(spark, source_dir)), ("customers", _customers(spark, source_dir)),
                      ("products", _products(spark, source_dir))):
         df.write.mode("overwrite").parquet(f"{root}/sources/{name}")
-    counts, _ = run(spark, f"{root}/sources/raw_orders", f"{root}/sources/customers", f"{root}/sources/products",
-                    f"{root}/analytics.db", _as_of(spark, source_dir, as_of))
+    counts, report = run(spark, f"{root}/sources/raw_orders", f"{root}/sources/customers", f"{root}/sources/products",
+                         f"{root}/analytics.db", _as_of(spark, source_dir, as_of))
+    report.write.parquet(f"{root}/quality_report")
     return counts
 
 

@@ -10,25 +10,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.times import parse_order_time
-from ..functions.variant import kind, member, read_boolean, read_double, read_string, read_whole
+from ..functions.variant import kind, member, once, read_boolean, read_double, read_string, read_whole
 from ..schemas import ORDER_COLUMNS, ORDER_FIELDS
 from .orders import resolve_primary_category
 
 
 def route_envelopes(lines: DataFrame, envelope_type: str = "order",
                     keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Payloads of well-formed envelopes whose ``type`` is exactly ``envelope_type``."""
-    envelope = F.try_parse_json(F.col("line"))
-    parsed = lines.select(*keys, envelope.alias("__env"),
-                          F.col("line").rlike(r"\}\s*$").alias("__closed"))
-    type_member = member(F.col("__env"), "type")
-    payload = member(F.col("__env"), "payload")
-    picked = parsed.filter(
-        F.col("__closed") & F.col("__env").isNotNull()
-        & (kind(type_member) == "STRING")
-        & (F.try_variant_get(type_member, "$", "string") == envelope_type)
-        & kind(payload).startswith("OBJECT"))
-    return picked.select(*keys, payload.alias("payload"))
+    """Payloads of well-formed envelopes whose ``type`` is exactly ``envelope_type``.
+
+    A line holds one JSON value and nothing else.  The parser stops after the
+    first value, so each line is parsed as the first of two array elements:
+    the second, the line's length, is found only if nothing follows the value.
+    """
+    size = F.length("line")
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(","), size.cast("string"), F.lit("]")))
+    parsed = once(lines, keys, size.alias("__size"), pair.alias("__pair"))
+    found = once(parsed.filter(F.try_variant_get("__pair", "$[1]", "int") == F.col("__size")), keys,
+                 F.try_variant_get("__pair", "$[0].type", "variant").alias("__type"),
+                 F.try_variant_get("__pair", "$[0].payload", "variant").alias("payload"))
+    return found.filter((kind(F.col("__type")) == "STRING")
+                        & (F.try_variant_get("__type", "$", "string") == envelope_type)
+                        & kind(F.col("payload")).startswith("OBJECT")).select(*keys, "payload")
 
 
 def _readers(ingest_time: Column) -> tuple[dict[str, Column], list[tuple[str, Column]]]:
@@ -69,13 +72,14 @@ def flatten_with_reasons(payloads: DataFrame, ingest_time: Column,
     """
     payload = F.col("payload")
     members = [member(payload, n).alias(f"__v_{n}") for n, _, _ in ORDER_FIELDS]
-    looked_up = payloads.select(*keys, *members,
-                                F.try_variant_get(payload, "$.items[0].category", "string")
-                                .alias("__first_category"))
-    with_kinds = looked_up.select("*", *[kind(F.col(f"__v_{n}")).alias(f"__k_{n}") for n, _, _ in ORDER_FIELDS])
-    values, problems = _readers(ingest_time)
-    flags = with_kinds.select(*keys, *[v.alias(n) for n, v in values.items()],
-                              *[bad.alias(f"__bad_{n}") for n, bad in problems])
+    # The ingest time may be read from any column of the input, so it is taken first.
+    looked_up = once(payloads, keys, ingest_time.alias("__ingest_time"), *members,
+                     F.try_variant_get(payload, "$.items[0].category", "string").alias("__first_category"))
+    with_kinds = once(looked_up, looked_up.columns,
+                      *[kind(F.col(f"__v_{n}")).alias(f"__k_{n}") for n, _, _ in ORDER_FIELDS])
+    values, problems = _readers(F.col("__ingest_time"))
+    flags = once(with_kinds, keys, *[v.alias(n) for n, v in values.items()],
+                 *[bad.alias(f"__bad_{n}") for n, bad in problems])
     reason = F.when(F.col("order_id").isNull(), F.lit("missing_order_id"))
     for name, _ in problems:
         reason = reason.when(F.col(f"__bad_{name}"), F.lit(f"bad_{name}"))
@@ -96,6 +100,12 @@ def payload_rejects(payloads: DataFrame, ingest_time, keys: tuple[str, ...] = ("
     return rows.filter(F.col("reject_reason").isNotNull()).select(*keys, F.col("reject_reason").alias("reason"))
 
 
+def store_order_payloads(payloads: DataFrame, ingest_time, orders_path: str, rejects_path: str) -> None:
+    """Write accepted orders and rejected payloads to two new folders."""
+    flatten_order_payloads(payloads, ingest_time).write.parquet(orders_path)
+    payload_rejects(payloads, ingest_time).write.parquet(rejects_path)
+
+
 def _time(ingest_time) -> Column:
     return ingest_time.cast("timestamp_ntz") if isinstance(ingest_time, Column) \
         else F.lit(ingest_time).cast("timestamp_ntz")

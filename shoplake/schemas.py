@@ -33,6 +33,11 @@ ORDER_COLUMNS = [name for name, _, _ in ORDER_FIELDS]
 MONEY_COLUMNS = ["subtotal", "discount", "tax", "shipping", "total_amount"]
 LAKE_PARTITIONS = ["year", "month", "day"]
 
+# Rows of the raw order lake: created_at is kept as text.
+LAKE_SCHEMA = T.StructType(
+    [T.StructField(n, T.StringType() if n == "created_at" else t) for n, t, _ in ORDER_FIELDS]
+    + [T.StructField(p, T.IntegerType()) for p in LAKE_PARTITIONS])
+
 ITEM_TYPE = T.ArrayType(T.StructType([
     T.StructField("product_id", T.StringType()),
     T.StructField("product_name", T.StringType()),

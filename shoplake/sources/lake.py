@@ -12,7 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..schemas import LAKE_PARTITIONS, ORDER_COLUMNS
+from ..schemas import LAKE_PARTITIONS, LAKE_SCHEMA
+from .tables import path_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -31,7 +32,10 @@ def write_lake_orders(lake_rows: DataFrame, lake_root: str, batch_id: int | str
 
 
 def read_lake_orders(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Every lake row from the root, with its ingest-date partition columns."""
-    lake = spark.read.option("mergeSchema", "true").parquet(lake_root)
-    cols = [c for c in ORDER_COLUMNS if c in lake.columns]
-    return lake.select(*cols, *[F.col(p).cast("int").alias(p) for p in LAKE_PARTITIONS])
+    """Every lake row from the root, with its ingest-date partition columns.
+
+    A column that older files lack reads as null; a lake never written to has no rows.
+    """
+    if not path_exists(spark, lake_root):
+        return spark.createDataFrame([], LAKE_SCHEMA)
+    return spark.read.schema(LAKE_SCHEMA).parquet(lake_root).select(*LAKE_SCHEMA.names)

@@ -7,9 +7,10 @@ are decoded from UTF-8 JSON into the order feed's columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ..functions.times import format_order_time
+from ..functions.variant import decimal_number
 from ..schemas import CLICK_PAYLOAD_COLUMNS, ORDER_COLUMNS, ORDER_FEED_SCHEMA
 
 ORDER_TOPIC = "ecommerce.orders"
@@ -51,13 +52,28 @@ def decode_order_records(records: DataFrame) -> DataFrame:
 
     Kafka gives no single message id; arrival order is the broker time, then
     partition and offset (see ``KAFKA_ARRIVAL_ORDER``), and ``message_id`` is null.
+    Numbers and booleans may be written as strings.
     """
-    parsed = F.from_json(F.decode(F.col("value"), "UTF-8"), T.StructType(ORDER_FEED_SCHEMA.fields[4:]))
+    fields = ORDER_FEED_SCHEMA.fields[4:]
+    as_text = T.StructType([f if isinstance(f.dataType, T.ArrayType) else T.StructField(f.name, T.StringType())
+                            for f in fields])
+    parsed = F.from_json(F.decode(F.col("value"), "UTF-8"), as_text)
     return records.select(
         F.lit(None).cast("long").alias("message_id"),
         F.col("partition").alias("feed_partition"), F.col("offset").alias("feed_offset"),
         F.col("timestamp").alias("received_at"), parsed.alias("__p")).select(
-        "message_id", "feed_partition", "feed_offset", "received_at", "__p.*")
+        "message_id", "feed_partition", "feed_offset", "received_at",
+        *[_typed(F.col(f"__p.{f.name}"), f.dataType).alias(f.name) for f in fields])
+
+
+def _typed(text: Column, dtype: T.DataType) -> Column:
+    """A JSON scalar, read as text, as its column's type; null if it does not read as one."""
+    if isinstance(dtype, T.DoubleType):
+        return decimal_number(text)
+    if isinstance(dtype, T.IntegerType):
+        number = decimal_number(text)
+        return F.when(number == F.floor(number), number.try_cast("int"))
+    return text.try_cast("boolean") if isinstance(dtype, T.BooleanType) else text
 
 
 KAFKA_ARRIVAL_ORDER = ["received_at", "feed_partition", "feed_offset"]

@@ -10,12 +10,12 @@ Input files are never deleted; the checkpoint remembers consumed files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from ..operators.orders import to_lake_rows
 from ..operators.payloads import flatten_with_reasons, route_envelopes
 from ..operators.upsert import latest_per_key
-from ..schemas import ENVELOPE_LINES_SCHEMA, ORDER_COLUMNS
+from ..schemas import ENVELOPE_LINES_SCHEMA, ORDER_COLUMNS, ORDER_FIELDS
 from ..sources.lake import read_lake_orders, write_lake_orders
 from . import keyed_log
 from .orders import OrderStreamPaths
@@ -76,7 +76,9 @@ class BufferIngest:
             typed.unpersist()
 
     def current_orders(self) -> DataFrame:
-        log = keyed_log.read_log(self.spark, self.paths.keyed_log)
+        schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
+                              + [T.StructField(n, t) for n, t, _ in ORDER_FIELDS])
+        log = keyed_log.read_log(self.spark, self.paths.keyed_log, schema)
         return latest_per_key(log, ["order_id"], list(_KEYS)).select(*ORDER_COLUMNS)
 
 
@@ -93,7 +95,7 @@ def ingest_event_buffer(spark: SparkSession, lines: DataFrame, paths: OrderStrea
 
 
 def buffer_rejects(spark: SparkSession, paths: OrderStreamPaths) -> DataFrame:
-    return keyed_log.read_log(spark, paths.rejects).select(*_KEYS, "reason")
+    return keyed_log.read_log(spark, paths.rejects, "file_name string, line_no int, reason string").select(*_KEYS, "reason")
 
 
 def buffer_lake(spark: SparkSession, paths: OrderStreamPaths) -> DataFrame:

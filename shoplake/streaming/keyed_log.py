@@ -6,30 +6,24 @@ The current table is the last arrival per key over the whole log.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-
-from ..operators.upsert import latest_per_key
+from ..sources.tables import path_exists
 
 
 def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{root}/batch_id={int(batch_id)}")
 
 
-def read_log(spark: SparkSession, root: str) -> DataFrame:
+def read_log(spark: SparkSession, root: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """All rows of the log; with ``schema``, a log that was never written to reads as no rows."""
+    if schema is not None and not log_exists(spark, root):
+        return empty_like(spark, schema)
     return spark.read.option("mergeSchema", "true").parquet(root)
 
 
-def current_rows(log: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    return latest_per_key(log, keys, order_by)
-
-
 def log_exists(spark: SparkSession, root: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+    return path_exists(spark, root)
 
 
 def empty_like(spark: SparkSession, schema) -> DataFrame:

@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..operators import fraud
 from ..operators.orders import add_default_column, to_lake_rows, with_landing_fields
 from ..operators.upsert import latest_per_key
-from ..schemas import ALERT_COLUMNS, ORDER_COLUMNS, ORDER_FEED_SCHEMA
+from ..schemas import ALERT_COLUMNS, ORDER_COLUMNS, ORDER_FEED_SCHEMA, ORDER_FIELDS
 from ..sources.lake import read_lake_orders, write_lake_orders
 from . import keyed_log
 
@@ -115,7 +115,9 @@ class OrderIngest:
 
     def current_orders(self) -> DataFrame:
         """The keyed order table: last arrival per order id over the whole log."""
-        log = add_default_column(keyed_log.read_log(self.spark, self.paths.keyed_log))
+        arrival = [ORDER_FEED_SCHEMA[c] for c in self.arrival_order]
+        schema = T.StructType([T.StructField(n, t) for n, t, _ in ORDER_FIELDS] + arrival)
+        log = add_default_column(keyed_log.read_log(self.spark, self.paths.keyed_log, schema))
         return latest_per_key(log, ["order_id"], list(self.arrival_order)).select(*ORDER_COLUMNS)
 
 
@@ -146,10 +148,12 @@ def landed_lake(spark: SparkSession, paths: OrderStreamPaths) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, paths: OrderStreamPaths) -> DataFrame:
-    return keyed_log.read_log(spark, paths.rejects).select("message_id", "order_id", "reason")
+    return keyed_log.read_log(spark, paths.rejects, "message_id long, order_id string, reason string").select("message_id", "order_id", "reason")
 
 
 def stream_alerts(spark: SparkSession, paths: OrderStreamPaths) -> DataFrame:
     """The alert table: per alert id, the row of the batch that last raised it."""
+    if not keyed_log.log_exists(spark, paths.alerts_log):
+        return fraud.fraud_alerts(keyed_orders(spark, paths)).limit(0)
     log = keyed_log.read_log(spark, paths.alerts_log)
     return latest_per_key(log, ["alert_id"], ["batch_id"]).select(*ALERT_COLUMNS)

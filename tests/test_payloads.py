@@ -33,6 +33,12 @@ def test_route_skips_malformed_lines(spark):
     assert [r.line_no for r in events] == [5]
 
 
+def test_a_line_holds_one_json_value(spark):
+    one = _order(order_id="O1")
+    texts = [one + one, one + " " + one, one + ", " + one, one + " }", one + "]", "  " + one + " ", one + "\t"]
+    assert [r.line_no for r in route_envelopes(_lines(spark, texts)).collect()] == [6, 7]
+
+
 def test_payload_defaults_and_lenient_numbers(spark):
     texts = [_order(order_id="O1"),
              _order(order_id="O2", total_amount="12.5", is_fraud_suspect="TRUE", item_count="3",
