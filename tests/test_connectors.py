@@ -64,3 +64,11 @@ def test_lake_category_sales_falls_back_to_country(spark):
     lake = jobs.landed_order_rows(spark, sf).drop("primary_category")
     out = lake_category_sales(lake)
     assert out.columns[0] == "country"
+
+
+def test_kafka_records_may_write_numbers_as_strings(spark):
+    value = json.dumps({"order_id": "A", "total_amount": "12.5", "item_count": "3", "tax": 1.25})
+    records = spark.range(1).select(F.encode(F.lit(value), "UTF-8").alias("value"), F.lit(0).alias("partition"),
+                                    F.col("id").alias("offset"), F.current_timestamp().alias("timestamp"))
+    row = topics.decode_order_records(records).first()
+    assert (row.order_id, row.total_amount, row.item_count, row.tax) == ("A", 12.5, 3, 1.25)
