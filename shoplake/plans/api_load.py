@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.serving import row_counts
-from ..sources import extracts
-from . import storage
+from ..sources import extracts, snapshots
+from ..sources.tables import path_exists
 
 
 @dataclass
@@ -30,21 +30,26 @@ class WarehousePaths:
 def load_api_extracts(spark: SparkSession, customer_records: DataFrame, product_catalog: DataFrame,
                       rate_snapshots: DataFrame, paths: WarehousePaths) -> DataFrame:
     """Apply one load of all three extracts; returns each stored table's row count."""
-    customers_path = paths.table("customers")
-    incoming = extracts.flatten_nested(customer_records)
-    if storage.exists(spark, customers_path):
-        stored = extracts.read_widened(spark, customers_path)
-        storage.replace_from_itself(extracts.merge_customers(stored, incoming), customers_path)
-    else:
-        storage.overwrite(extracts.merge_customers(None, incoming), customers_path)
+    _merge_into_stored(spark, customer_records, paths.table("customers"))
     extracts.replace_products(extracts.current_products(product_catalog), paths.table("products"))
     extracts.append_exchange_rates(extracts.exchange_rate_history(rate_snapshots), paths.table("exchange_rates"))
-    return row_counts({name: spark.read.parquet(paths.table(name))
-                       for name in ("customers", "products", "exchange_rates")})
+    return row_counts(stored_extracts(spark, paths))
+
+
+def _merge_into_stored(spark: SparkSession, records: DataFrame, path: str) -> None:
+    held = snapshots.newest_path(spark, path)
+    stored = None if held is None else extracts.read_widened(spark, held)
+    snapshots.replace_table(extracts.merge_customers(stored, extracts.flatten_nested(records)), path)
+
+
+def stored_extracts(spark: SparkSession, paths: WarehousePaths) -> dict[str, DataFrame]:
+    """The stored customers, products and exchange rates, by table name."""
+    replaced = {name: spark.read.parquet(snapshots.newest_path(spark, paths.table(name))) for name in ("customers", "products")}
+    return replaced | {"exchange_rates": spark.read.parquet(paths.table("exchange_rates"))}
 
 
 def stored_customers(spark: SparkSession, paths: WarehousePaths) -> DataFrame:
-    stored = extracts.read_widened(spark, paths.table("customers"))
+    stored = extracts.read_widened(spark, snapshots.newest_path(spark, paths.table("customers")))
     for column in extracts.CUSTOMER_COLUMNS:
         if column not in stored.columns:
             stored = stored.withColumn(column, F.lit(None).cast("string"))
@@ -61,7 +66,7 @@ def incremental_customer_load(spark: SparkSession, customer_records: DataFrame,
     """
     cursor_path = paths.table("customers_cursor")
     cursor = (spark.read.parquet(cursor_path).select(F.max("extracted_at")).scalar()
-              if storage.exists(spark, cursor_path) else F.lit(None).cast("timestamp"))
+              if path_exists(spark, cursor_path) else F.lit(None).cast("timestamp"))
     fresh = customer_records.filter(cursor.isNull() | (F.col("extracted_at") > cursor))
     if until is not None:
         fresh = fresh.filter(F.col("extracted_at") <= F.lit(until))
@@ -72,13 +77,8 @@ def incremental_customer_load(spark: SparkSession, customer_records: DataFrame,
                 .checkpoint(eager=True))
     customers_path = paths.table("customers")
     if not fresh.isEmpty():
-        incoming = extracts.flatten_nested(fresh)
-        if storage.exists(spark, customers_path):
-            merged = extracts.merge_customers(extracts.read_widened(spark, customers_path), incoming)
-            storage.replace_from_itself(merged, customers_path)
-        else:
-            storage.overwrite(extracts.merge_customers(None, incoming), customers_path)
+        _merge_into_stored(spark, fresh, customers_path)
         fresh.agg(F.max("extracted_at").alias("extracted_at")).write.mode("append").parquet(cursor_path)
-    held = spark.read.parquet(customers_path).select(F.count(F.lit(1))).scalar() \
-        if storage.exists(spark, customers_path) else F.lit(0).cast("long")
+    stored = snapshots.newest_path(spark, customers_path)
+    held = spark.read.parquet(stored).select(F.count(F.lit(1))).scalar() if stored else F.lit(0).cast("long")
     return run.withColumn("customers_held", held)

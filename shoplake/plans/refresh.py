@@ -14,21 +14,18 @@ from ..operators import fraud
 from ..operators.serving import row_counts
 from ..schemas import ALERT_COLUMNS
 from ..streaming.orders import OrderStreamPaths, keyed_orders, stream_orders_to_lake
+from ..sources import snapshots
 from . import storage
-from .api_load import WarehousePaths, load_api_extracts
+from .api_load import WarehousePaths, load_api_extracts, stored_extracts
 from .gold_batch import GOLD_TABLES, run_gold_batch
 from .marts import MARTS, STAGING_VIEWS, build_marts
 
 
 def run_fraud_detection(spark: SparkSession, orders: DataFrame, alerts_path: str, as_of=None) -> DataFrame:
     """Upsert this run's alerts into the stored alert table by alert id; none is deleted."""
-    existing = spark.read.parquet(alerts_path).select(*ALERT_COLUMNS) if storage.exists(spark, alerts_path) else None
-    updated = fraud.fraud_alerts(orders, as_of, existing)
-    if existing is None:
-        storage.overwrite(updated, alerts_path)
-    else:
-        storage.replace_from_itself(updated, alerts_path)
-    return spark.read.parquet(alerts_path)
+    stored = snapshots.newest_path(spark, alerts_path)
+    existing = spark.read.parquet(stored).select(*ALERT_COLUMNS) if stored else None
+    return spark.read.parquet(snapshots.replace_table(fraud.fraud_alerts(orders, as_of, existing), alerts_path))
 
 
 def end_to_end_refresh(spark: SparkSession, customer_records: DataFrame, product_catalog: DataFrame,
@@ -39,17 +36,16 @@ def end_to_end_refresh(spark: SparkSession, customer_records: DataFrame, product
     load_api_extracts(spark, customer_records, product_catalog, rate_snapshots, wh)
     stream = OrderStreamPaths(root)
     stream_orders_to_lake(spark, order_stream, stream)
-    raw_orders_path = wh.table("raw_orders")
-    storage.overwrite(keyed_orders(spark, stream), raw_orders_path)
+    raw_orders_path = snapshots.replace_table(keyed_orders(spark, stream), wh.table("raw_orders"))
     raw_orders = spark.read.parquet(raw_orders_path)
     if as_of is None:
         as_of = raw_orders.select(F.max("created_at")).scalar()
     run_gold_batch(spark, raw_orders, f"{root}/gold", f"{root}/exports", as_of)
-    _, report = build_marts(spark, raw_orders_path, wh.table("customers"), wh.table("products"),
-                            f"{root}/analytics.db", as_of)
+    _, report = build_marts(spark, raw_orders_path, snapshots.newest_path(spark, wh.table("customers")),
+                            snapshots.newest_path(spark, wh.table("products")), f"{root}/analytics.db", as_of)
     storage.overwrite(report, f"{root}/quality/quality_report")
     alerts = run_fraud_detection(spark, raw_orders, wh.table("fraud_alerts"), as_of)
-    tables = {name: spark.read.parquet(wh.table(name)) for name in ("customers", "products", "exchange_rates")}
+    tables = stored_extracts(spark, wh)
     tables["raw_orders"] = raw_orders
     tables.update({name: spark.read.parquet(f"{root}/gold/{name}") for name in GOLD_TABLES})
     tables.update({name: spark.table(f"analytics.{name}") for name in (*STAGING_VIEWS, *MARTS)})

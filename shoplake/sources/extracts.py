@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..functions.times import parse_instant
 from ..operators.upsert import latest_per_key
+from .snapshots import replace_table
 
 CUSTOMER_COLUMNS = ["customer_id", "load_id", "first_name", "last_name", "email", "country", "tier",
                     "loyalty_points", "preferences__preferred_category",
@@ -65,12 +66,8 @@ def exchange_rate_history(snapshots: DataFrame) -> DataFrame:
                             parse_instant("updated_at").alias("updated_at"))
 
 
-def write_customers(customers: DataFrame, path: str) -> None:
-    customers.write.mode("overwrite").parquet(path)
-
-
 def replace_products(products: DataFrame, path: str) -> None:
-    products.write.mode("overwrite").parquet(path)
+    replace_table(products, path)
 
 
 def append_exchange_rates(rates: DataFrame, path: str) -> None:

@@ -17,7 +17,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there, on any file system Spark can reach."""
+def _on_file_system(spark: SparkSession, path: str):
+    """The path and its file system, whichever Spark can reach."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    p, files = _on_file_system(spark, path)
+    return files.exists(p)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it is not there."""
+    p, files = _on_file_system(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(p)] if files.exists(p) else []

@@ -71,11 +71,12 @@ class OrderIngest:
     """
 
     def __init__(self, spark: SparkSession, paths: OrderStreamPaths, score_fraud: bool = False, as_of=None,
-                 arrival_order: tuple[str, ...] = ARRIVAL_ORDER):
+                 arrival_order: tuple[str, ...] = ARRIVAL_ORDER, compact_every: int = keyed_log.COMPACT_EVERY):
         self.spark, self.paths, self.score_fraud, self.as_of = spark, paths, score_fraud, as_of
-        self.arrival_order = tuple(arrival_order)
+        self.arrival_order, self.compact_every = tuple(arrival_order), compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        keyed_log.compact(self.spark, self.paths.keyed_log, batch_id, self.compact_every, ["order_id"], self.arrival_order)
         rows = with_landing_fields(batch).persist()
         try:
             accepted = rows.filter(F.col("reject_reason").isNull())
