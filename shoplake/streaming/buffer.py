@@ -60,6 +60,7 @@ class BufferIngest:
         self.spark, self.paths, self.ingest_time = spark, paths, ingest_time
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        keyed_log.compact(self.spark, self.paths.keyed_log, batch_id, keyed_log.COMPACT_EVERY, ["order_id"], _KEYS)
         lines = number_text_lines(batch)
         typed = flatten_with_reasons(route_envelopes(lines), self.ingest_time, _KEYS).persist()
         try:
