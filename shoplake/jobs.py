@@ -238,8 +238,9 @@ def rfm_segment_counts(spark: SparkSession, source_dir: str, as_of=None) -> Data
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return serving.table_row_counts(_current(spark, source_dir), dim_customers(spark, source_dir),
-                                    dim_products(spark, source_dir), fct_daily_sales(spark, source_dir))
+    tables = quality_tables(spark, source_dir)
+    return serving.table_row_counts(tables["raw_orders"], tables["dim_customers"], dim_products(spark, source_dir),
+                                    tables["fct_daily_sales"])
 
 
 # --- quality and audits ----------------------------------------------------------
@@ -273,15 +274,15 @@ def check_positive(spark: SparkSession, source_dir: str, table: str | None = Non
 
 
 def check_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
-    staged = _staged(spark, source_dir)
+    tables = quality_tables(spark, source_dir)
     return quality.check_not_empty({
-        "raw_orders": _current(spark, source_dir),
+        "raw_orders": tables["raw_orders"],
         "lake_orders": landed_order_rows(spark, source_dir),
         "customers": _customers(spark, source_dir),
         "products": _products(spark, source_dir),
-        "dim_customers": dim_customers(spark, source_dir),
-        "fct_daily_sales": sales.fct_daily_sales(staged),
-        "fct_customer_rfm": rfm.fct_customer_rfm(staged, F.lit(None)),
+        "dim_customers": tables["dim_customers"],
+        "fct_daily_sales": tables["fct_daily_sales"],
+        "fct_customer_rfm": rfm.fct_customer_rfm(tables["stg_orders"], F.lit(None)),
     })
 
 
@@ -511,10 +512,13 @@ def write_event_buffer(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_warehouse(spark: SparkSession, source_dir: str, url: str | None = None) -> DataFrame:
     """Copy the gold and mart-level tables to a JDBC warehouse; returns the rows each now holds.
 
-    Without ``url`` an in-process in-memory Derby database is the destination.
+    Without ``url`` a local session writes to an in-memory Derby database of
+    its own process, which executors on other machines could not see.
     """
     import uuid
     from .sources.warehouse import publish_jdbc
+    if url is None and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("outside local mode, publish_warehouse needs the url of a database that all executors reach")
     url = url or f"jdbc:derby:memory:shoplake_{uuid.uuid4().hex};create=true"
     tables = {"gold_daily_sales": gold_daily_sales(spark, source_dir),
               "gold_category_sales": gold_category_sales(spark, source_dir),
