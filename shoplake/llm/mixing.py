@@ -7,8 +7,8 @@ nothing and each further copy more than the one before, so words repeat only
 where first copies cannot fill the quotas.  Documents are then selected in a
 seeded random order until their pattern's share is reached.
 
-Only sums and a few documents of each pattern come to the driver.  The order is cut by a hash
-threshold per pattern, found from sums over hash ranges, so no task ever
+Only sums and places of each pattern's order come to the driver.  The order is cut by hash
+thresholds per pattern, found from sums over hash ranges, so no task ever
 holds all documents of a source.
 """
 
@@ -19,12 +19,12 @@ from collections import deque
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from .folds import small_if_measured
+from .tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Ranges of the selection hash that are summed up before single documents are looked at.
 RANGES = 4096
-# Documents beyond the cut that may fill what is left of a pattern's share.
-FILLERS = 64
+FIRST_PLACE = -2**63
 
 
 def word_count(text: Column) -> Column:
@@ -102,10 +102,9 @@ def mix_sources(documents: DataFrame, quotas: dict, max_copies: int = 2, seed: i
 
     ``documents`` has id, size (words) and sources (array of strings, which
     may hold null as a source of its own).  ``quotas`` maps sources to words.
-    Every pattern comes near its share: documents are taken in a random order
-    up to the first that no longer fits, and of the ``FILLERS`` from there on
-    those that fit the rest.  The same rows and seed give the same choice;
-    rows that repeat an id are chosen together.
+    Every pattern comes near its share: its documents are gone through in a
+    random order, and each that still fits the share is taken.  The same rows
+    and seed give the same choice; rows that repeat an id are chosen together.
     """
     pattern = F.to_json(F.struct(F.array_sort(F.array_distinct("sources")).alias("s")), {"ignoreNullFields": "false"})
     rows = documents.withColumn("__pattern", pattern).withColumn("__order", F.xxhash64(F.lit(seed), F.col("id")))
@@ -115,41 +114,44 @@ def mix_sources(documents: DataFrame, quotas: dict, max_copies: int = 2, seed: i
     taken = route_words({named[p]: n for p, n in sizes.items()}, {s: round(q) for s, q in quotas.items()}, max_copies)
     whole = {p: taken[named[p]] // n if n else 0 for p, n in sizes.items()}
     rest = {p: taken[named[p]] - whole[p] * n for p, n in sizes.items()}
-    cuts = _cuts(rows, {p: n for p, n in rest.items() if n > 0})
+    units = stored(rows.groupBy("__pattern", "__order").agg(F.sum("size").alias("unit"), F.count("*").alias("rows")), "mix_units")
+    parts = _parts(units.drop("rows"), {p: n for p, n in rest.items() if n > 0})
     rule = rows.sparkSession.createDataFrame(
-        [(p, whole[p], *cuts.get(p, (None, None))) for p in sizes], "__pattern string, whole int, until long, extra array<long>")
-    more = F.coalesce((F.col("__order") < F.col("until")) | F.array_contains("extra", F.col("__order")), F.lit(False))
-    return (rows.join(small_if_measured(rule), "__pattern").withColumn("copies", F.col("whole") + more.cast("int"))
-                .drop("__pattern", "__order", "whole", "until", "extra"))
-
-
-def _cuts(rows: DataFrame, rest: dict[str, int]) -> dict[str, tuple[int, list[int]]]:
-    """By pattern, where in the order to stop to take ``rest`` words, and which documents beyond to add."""
-    if not rest:
-        return {}
-    shares = small_if_measured(rows.sparkSession.createDataFrame(list(rest.items()), "__pattern string, rest long"))
-    place = F.shiftright("__order", 64 - RANGES.bit_length() + 1)
-    open_rows = rows.select("__pattern", "__order", "size", place.alias("place")).join(shares, "__pattern")
+        [(p, whole[p], parts.get(p, [])) for p in sizes],
+        "__pattern string, whole int, parts array<struct<since: long, until: long, gap: long>>")
+    repeated = small_if_measured(units.filter("rows > 1").drop("rows"))
+    more = F.exists("parts", lambda part: (F.col("__order") >= part["since"]) & (F.coalesce("unit", "size") <= part["gap"])
+                    & (part["until"].isNull() | (F.col("__order") < part["until"])))
+    return (rows.join(small_if_measured(rule), "__pattern").join(repeated, ["__pattern", "__order"], "left")
+                .withColumn("copies", F.col("whole") + more.cast("int"))
+                .drop("__pattern", "__order", "whole", "parts", "unit"))
+
+
+def _parts(units: DataFrame, rest: dict[str, int]) -> dict[str, list[tuple[int, int | None, int]]]:
+    """By pattern, the parts of the order that give ``rest`` words: (since, until, gap).
+
+    From place ``since`` on, all that is no larger than ``gap`` is taken, up
+    to ``until``, where the gap is too small for the next; a null is the end.
+    From there on, the next part takes what fits the gap that is left, until
+    nothing does.  The order is random, so each part leaves a fraction of the
+    documents that fitted, and their number grows with the logarithm of the documents'.
+    """
+    parts: dict[str, list] = {p: [] for p in rest}
+    gaps = {p: (FIRST_PLACE, gap) for p, gap in rest.items()}
+    units = units.withColumn("place", F.shiftright("__order", 64 - RANGES.bit_length() + 1))
     by_pattern = Window.partitionBy("__pattern")
-    cut = (open_rows.groupBy("__pattern", "place", "rest").agg(F.sum("size").alias("words"))
-           .withColumn("upto", F.sum("words").over(by_pattern.orderBy("place")))
-           .filter("upto > rest and upto - words <= rest")
-           .select("__pattern", "place", (F.col("upto") - F.col("words")).alias("start")))
-    inside = (open_rows.join(small_if_measured(cut), ["__pattern", "place"])
-              .withColumn("upto", F.col("start") + F.sum("size").over(by_pattern.orderBy("__order"))))
-    ends = {r["__pattern"]: (r["until"], r["filled"]) for r in inside.filter("upto > rest").groupBy("__pattern").agg(
-        F.min("__order").alias("until"), F.min(F.col("upto") - F.col("size")).alias("filled")).collect()}
-    ends_table = small_if_measured(rows.sparkSession.createDataFrame(
-        [(p, until) for p, (until, _) in ends.items()], "__pattern string, until long"))
-    beyond = (open_rows.join(ends_table, "__pattern").filter("__order >= until and size > 0")
-              .withColumn("n", F.row_number().over(by_pattern.orderBy("__order", "size"))).filter(F.col("n") <= FILLERS)
-              .select("__pattern", "__order", "size").collect())
-    cuts = {}
-    for p, (until, filled) in ends.items():
-        gap, extra = rest[p] - filled, []
-        for order, size in sorted((r["__order"], r["size"]) for r in beyond if r["__pattern"] == p):
-            if size <= gap:
-                extra.append(order)
-                gap -= size
-        cuts[p] = until, extra
-    return cuts
+    while gaps:
+        now = units.sparkSession.createDataFrame([(p, *g) for p, g in gaps.items()], "__pattern string, since long, gap long")
+        fitting = units.join(F.broadcast(now), "__pattern").filter("__order >= since and unit <= gap")
+        cut = (fitting.groupBy("__pattern", "place", "gap").agg(F.sum("unit").alias("words"))
+               .withColumn("upto", F.sum("words").over(by_pattern.orderBy("place")))
+               .filter("upto > gap and upto - words <= gap")
+               .select("__pattern", "place", (F.col("upto") - F.col("words")).alias("start")))
+        inside = (fitting.join(F.broadcast(cut), ["__pattern", "place"])
+                  .withColumn("upto", F.col("start") + F.sum("unit").over(by_pattern.orderBy("__order"))))
+        ends = {r["__pattern"]: (r["until"], r["filled"]) for r in inside.filter("upto > gap").groupBy("__pattern").agg(
+            F.min("__order").alias("until"), F.min(F.col("upto") - F.col("unit")).alias("filled")).collect()}
+        for p, (since, gap) in gaps.items():
+            parts[p].append((since, ends.get(p, (None,))[0], gap))
+        gaps = {p: (until, gaps[p][1] - filled) for p, (until, filled) in ends.items() if filled < gaps[p][1]}
+    return parts

@@ -99,6 +99,16 @@ def test_mix_comes_near_its_quotas(spark):
     assert again == {r["id"]: r["copies"] for r in mixed}
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_mix_fills_the_gap_of_a_document_that_does_not_fit(spark, seed):
+    sizes = [(i, 1 + i * 7 % 50) for i in range(1500)] + [(i, 30_000) for i in range(5000, 5040)] + [(7, 9), (7, 60)]
+    documents = spark.createDataFrame([(i, n, ["a"]) for i, n in sizes], "id long, size long, sources array<string>")
+    mixed = mixing.mix_sources(documents, {"a": 59_000}, seed=seed).collect()
+    taken = sum(r["size"] * r["copies"] for r in mixed)
+    assert taken <= 59_000 and all(taken + r["size"] > 59_000 for r in mixed if not r["copies"] and r["id"] != 7)
+    assert len({r["copies"] for r in mixed if r["id"] == 7}) == 1
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", "/x", "allow")],
                                   "host string, path string, verdict string")
