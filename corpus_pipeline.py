@@ -22,8 +22,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    score = toxicity.toxicity_score(spark, queries.toxicity_model(docs, labels))
-    return docs.filter(score("text") < queries.TOXIC)
+    scored = toxicity.add_toxicity(docs, queries.toxicity_model(docs, labels), name="__toxicity")
+    return scored.filter(F.col("__toxicity") < queries.TOXIC).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

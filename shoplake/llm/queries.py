@@ -83,7 +83,7 @@ def tokenize(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return byte_bpe.round_trip(documents, ranks)
 
 
-def toxicity_model(documents: DataFrame, labels: DataFrame) -> dict[int, float]:
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """What words say about toxicity, learned from the labelled documents that are not held out."""
     return toxicity.learn_toxic_words(documents, labels.filter(~held_out(F.col("doc_id"))))
 
@@ -91,8 +91,9 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> dict[int, float]:
 def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity score of every document, and whether it counts as toxic."""
     documents = _read(spark, source_dir, "documents")
-    score = toxicity.toxicity_score(spark, toxicity_model(documents, _read(spark, source_dir, "labels")))
-    return (documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("text").alias("score"))
+    scored = toxicity.add_toxicity(documents.select("doc_id", "text"),
+                                   toxicity_model(documents, _read(spark, source_dir, "labels")))
+    return (scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score")
                      .withColumn("predicted", (F.col("score") >= TOXIC).cast("int")))
 
 

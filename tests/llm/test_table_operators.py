@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -130,9 +131,25 @@ def test_languages_and_toxicity_of_odd_rows(spark):
     assert language.learn_languages(documents.limit(0)) is None
     assert [r[0] for r in documents.select(language.language_of(spark, None)("text")["lang"]).collect()] == ["und"] * 10
     labels = spark.createDataFrame([(i, i % 2) for i in range(8)] + [(0, None)], "doc_id long, toxic int")
-    score = toxicity.toxicity_score(spark, toxicity.learn_toxic_words(documents, labels))
-    assert all(0 <= r[0] <= 1 for r in documents.select(score("text")).collect())
-    assert toxicity.learn_toxic_words(documents, labels.limit(0)) == {}
+    scored = toxicity.add_toxicity(documents, toxicity.learn_toxic_words(documents, labels))
+    assert all(0 <= r["score"] <= 1 for r in scored.collect())
+    assert toxicity.learn_toxic_words(documents, labels.limit(0)).collect() == []
+
+
+def test_words_with_the_same_checksum_have_their_own_evidence(spark):
+    # Made-up words: the first stands for a toxic one, the second for an ordinary one.
+    toxic, ordinary = "qafbwl", "qahaaa"
+    assert zlib.crc32(toxic.encode()) % 2**20 == zlib.crc32(ordinary.encode()) % 2**20
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(i, f"{a}{b} {toxic if i % 8 == 0 else ordinary} " + " ".join(a + b + c for c in letters)) for i, (a, b) in enumerate(zip(letters * 8, sorted(letters * 8)))]
+    documents = spark.createDataFrame([*rows, (998, None), (999, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    evidence = toxicity.learn_toxic_words(documents, labels)
+    assert {r["word"] for r in evidence.collect()} == {toxic}
+    scores = {r["doc_id"]: r["score"] for r in toxicity.add_toxicity(documents, evidence).collect()}
+    assert all((scores[i] > 0) == (i < 998 and i % 8 == 0) for i in scores)
+    joined = {r["doc_id"]: r["score"] for r in toxicity.add_toxicity(documents, evidence, broadcast_bytes=0).collect()}
+    assert joined == pytest.approx(scores)
 
 
 def test_token_ids_decode_to_the_text(spark):
