@@ -1,6 +1,7 @@
 """Chat turns that call tools, linked with their results and written as canonical JSON.
 
-Calls meet their results in a join on the call's identifier.  A call may use
+Calls meet their results by the call's identifier; where it repeats, a result
+belongs to the last call before it.  A call may use
 the result of another one; calls are ordered so that each comes after what it
 uses.  Arguments are checked against the tool's schema.
 """
@@ -10,13 +11,15 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from .tables import map_batches, stored
 
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
           "null": type(None)}
 _KEY = ["conv_id", "call_id"]
+# One call among those that share an identifier: its turn, and its place among those of that turn.
+_CALL = [*_KEY, "call_turn", "place"]
 
 
 def canonical_json(value) -> str:
@@ -92,40 +95,78 @@ def call_depths(calls: DataFrame) -> DataFrame:
     return back.select(*_KEY, F.when(F.col("back").isNull(), F.col("depth")).alias("depth"))
 
 
+def _with_results(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """(conv_id, call_id, call_turn, place, call, result): every call and every result once, together where they belong.
+
+    A result belongs to the last turn up to its own that made a call with its
+    identifier, or else to the first.  Several calls of one turn take their
+    results in order.  Calls without a turn come first.
+    """
+    empty = lambda *names: [F.lit(None).cast("string").alias(n) for n in names]
+    rows = (calls.select(*_KEY, "turn", F.lit(False).alias("is_result"), "name", "arguments", "after", *empty("content"))
+            .unionByName(results.select(*_KEY, "turn", F.lit(True).alias("is_result"), *empty("name", "arguments", "after"), "content"))
+            .withColumn("at", F.coalesce(F.col("turn").cast("long"), F.lit(-2**63))))
+    same = Window.partitionBy(*_KEY)
+    made = F.when(~F.col("is_result"), F.col("at"))
+    rows = rows.withColumn("call_turn", F.coalesce(F.max(made).over(same.orderBy("at", "is_result")), F.min(made).over(same)))
+    order = Window.partitionBy(*_KEY, "call_turn", "is_result").orderBy("at", "name", "arguments", "after", "content")
+    return rows.withColumn("place", F.row_number().over(order)).groupBy(*_CALL).agg(
+        F.max(F.when(~F.col("is_result"), F.struct("turn", "name", "arguments", "after"))).alias("call"),
+        F.max(F.when(F.col("is_result"), F.struct("turn", "content"))).alias("result"))
+
+
+def _used_calls(calls: DataFrame) -> DataFrame:
+    """(conv_id, call_id, after) with both calls named by identifier, turn and place.
+
+    ``after`` means the last call of that identifier up to the same turn, or
+    else the first; a call that names its own identifier means one of an earlier turn.
+    """
+    call = F.struct(*_CALL[1:])
+    made = calls.select("conv_id", F.col("call_id").alias("id"), F.col("call_turn").alias("at"), F.lit(1).alias("step"), call.alias("call"))
+    uses = calls.filter("after is not null").select(
+        "conv_id", F.col("after").alias("id"), F.col("call_turn").alias("at"),
+        F.when(F.col("after") == F.col("call_id"), 0).otherwise(2).alias("step"), call.alias("call"))
+    same = Window.partitionBy("conv_id", "id")
+    target = F.when(F.col("step") == 1, F.col("call"))
+    used = made.union(uses).withColumn("after", F.coalesce(
+        F.max(target).over(same.orderBy("at", "step")), F.min(target).over(same))).filter("step != 1")
+    alone = calls.filter("after is null").select("conv_id", call.alias("call_id"), F.lit(None).cast(used.schema["after"].dataType).alias("after"))
+    return alone.union(used.select("conv_id", "call", "after"))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """(conv_id, call_id, turn, depth, status, message), one row per call and per result without a call.
+    """(conv_id, call_id, turn, depth, status, message), one row per call and per result without a call of its own.
 
     ``calls`` has conv_id, call_id, turn, name, arguments (JSON) and after (an
     earlier call_id or null); ``results`` has conv_id, call_id, turn, content.
     Ordering a conversation by depth, turn and call_id puts every call after
-    what it uses.  Of rows that repeat an identifier, the one of the earliest
-    turn counts.  Calls and results without an identifier are linked with
-    nothing: they have a row each, and a null depth.  Status is ``ok``, ``no
-    result``, ``no call``, ``no identifier``, ``circular`` or what is wrong
-    with the arguments; the message is null unless it is one of the first two.
+    what it uses.  Turns may use an identifier anew.  Calls and results without
+    an identifier are linked with nothing: they have a row each, and a null
+    depth.  Status is ``ok``, ``no result``, ``repeated identifier`` (a further
+    call of the same turn), ``no call``, ``repeated result``, ``no
+    identifier``, ``circular`` or what is wrong with the arguments; the
+    message is null unless it is one of the first three.
     """
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    first_calls = calls.filter(named).groupBy(*_KEY).agg(
-        F.min(F.struct("turn", "name", "arguments", "after")).alias("call")).select(*_KEY, "call.*")
-    first_results = results.filter(named).groupBy(*_KEY).agg(
-        F.min(F.struct("turn", "content")).alias("result"))
-    first_calls = stored(first_calls, "tool_calls")
-    joined = (first_calls.drop("after").join(first_results, _KEY, "left")
-              .join(call_depths(first_calls), _KEY)
-              .select(*_KEY, "turn", "depth", "name", "arguments", F.col("result.content").alias("content"),
-                      F.col("result").isNotNull().alias("has_result")))
+    pairs = stored(_with_results(calls.filter(named), results.filter(named)), "tool_calls")
+    made = pairs.filter("call is not null")
+    depths = call_depths(_used_calls(made.select(*_CALL, "call.after"))).select("conv_id", "call_id.*", "depth")
+    joined = made.join(depths, _CALL).select(
+        *_KEY, "place", "call.turn", "depth", "call.name", "call.arguments", "result.content", F.col("result").isNotNull().alias("has_result"))
 
     def start():
         def compute(rows):
             made = [("circular", None) if d is None else format_call(n, a, i, c, h, schemas) for d, n, a, i, c, h in zip(
                 *(rows[k] for k in ("depth", "name", "arguments", "call_id", "content", "has_result")))]
-            return {**{k: rows[k] for k in (*_KEY, "turn", "depth")}, "status": [s for s, _ in made], "message": [m for _, m in made]}
+            status = ["repeated identifier" if m and p > 1 else s for (s, m), p in zip(made, rows["place"])]
+            return {**{k: rows[k] for k in (*_KEY, "turn", "depth")}, "status": status, "message": [m for _, m in made]}
         return compute
 
     linked = map_batches(joined, start, f"conv_id {calls.schema['conv_id'].dataType.simpleString()}, call_id string, "
                                         "turn long, depth long, status string, message string")
     rest = lambda df, status: df.select(*_KEY, F.col("turn").cast("long"), F.lit(None).cast("long").alias("depth"),
-                                        F.lit(status).alias("status"), F.lit(None).cast("string").alias("message"))
-    orphans = first_results.select(*_KEY, "result.turn").join(first_calls.select(*_KEY), _KEY, "left_anti")
-    return (linked.union(rest(orphans, "no call")).union(rest(calls.filter(~named), "no identifier"))
-                  .union(rest(results.filter(~named), "no identifier")))
+                                        status.alias("status"), F.lit(None).cast("string").alias("message"))
+    orphans = pairs.filter("call is null").select(*_KEY, "call_turn", "result.turn")
+    unnamed = F.lit("no identifier")
+    return (linked.union(rest(orphans, F.when(F.col("call_turn").isNull(), "no call").otherwise("repeated result")))
+                  .union(rest(calls.filter(~named), unnamed)).union(rest(results.filter(~named), unnamed)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 
@@ -165,11 +166,31 @@ def test_tool_calls_are_ordered_and_linked(spark):
         + [(1, "p", 20, "f", "{}", "q"), (1, "q", 21, "f", "{}", "p"), (1, "c0", 30, "g", "{}", None), (1, None, 3, "f", "{}", None)],
         "conv_id long, call_id string, turn long, name string, arguments string, after string")
     results = spark.createDataFrame([(1, "c0", 1, "done"), (1, "lost", 2, "?")], "conv_id long, call_id string, turn long, content string")
-    got = {r["call_id"]: (r["depth"], r["status"]) for r in link_tool_calls(calls, results, {"f": {"type": "object"}}).collect()}
+    linked = link_tool_calls(calls, results, {"f": {"type": "object"}}).collect()
+    assert [(r["depth"], r["status"]) for r in linked if r["turn"] == 30] == [(0, "unknown tool")]
+    got = {r["call_id"]: (r["depth"], r["status"]) for r in linked if r["turn"] != 30}
     assert got == {f"c{i}": (i, "no result" if i else "ok") for i in range(9)} | {
         "p": (None, "circular"), "q": (None, "circular"), "lost": (None, "no call"), None: (None, "no identifier")}
 
 
+def test_repeated_identifiers_keep_every_call_and_result(spark):
+    # Made-up turns: both number their calls from "a" on, the first "a" has no result, and the last turn repeats "a".
+    calls = spark.createDataFrame(
+        [(1, "a", 1, "f", "1", None), (1, "b", 1, "f", "2", "a"), (1, "a", 5, "f", "3", "a"), (1, "b", 5, "f", "4", "a"),
+         (1, "a", 9, "f", "5", None), (1, "a", 9, "f", "6", None)],
+        "conv_id long, call_id string, turn long, name string, arguments string, after string")
+    results = spark.createDataFrame([(1, "b", 2, "r2"), (1, "a", 6, "r3"), (1, "b", 6, "r4"), (1, "b", 7, "again"), (1, "a", 10, "r5"),
+                                     (1, "a", 11, "r6")], "conv_id long, call_id string, turn long, content string")
+    got = []
+    for r in link_tool_calls(calls, results, {"f": {}}).collect():
+        message = json.loads(r["message"] or "{}")
+        got.append((r["turn"], r["call_id"], r["depth"] if r["depth"] is not None else -1, r["status"],
+                    message.get("tool_call", {}).get("arguments", 0), message.get("tool_result", {}).get("content", "")))
+    assert sorted(got) == [
+        (1, "a", 0, "no result", 1, ""), (1, "b", 1, "ok", 2, "r2"), (5, "a", 1, "ok", 3, "r3"), (5, "b", 2, "ok", 4, "r4"),
+        (7, "b", -1, "repeated result", 0, ""), (9, "a", 0, "ok", 5, "r5"), (9, "a", 0, "repeated identifier", 6, "r6")]
+
+
 def test_page_text_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, None, None), (1, "u", "<p>a</p>")], "page_id long, url string, html string")
     assert [(r["text"], r["n_chars"]) for r in html_text.extract_main_text(pages).collect()] == [("", 0), ("a", 1)]
