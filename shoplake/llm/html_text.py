@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -41,6 +42,8 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _BLOCK_TAGS = frozenset("""
     address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
     header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+# Blocks that hold other blocks; the rest are text blocks of the one around them.
+_BOX_TAGS = frozenset("html body main article section div center td th".split())
 
 
 def main_text(page: str | None) -> str:
@@ -73,21 +76,50 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def _lines(page: str) -> list[tuple[str, int]]:
-    """(text, length of its links) per block; ``WINDOW`` empty lines stand for what was taken out.
+    """(text, length of its links) per block; ``WINDOW`` empty lines stand for what divides the text.
 
-    If the page marks an article, or else a main part, only lines within it
-    have text, and neither links nor what is taken out there divides it.
+    If one article, or else one main part, has at least as much unlinked text
+    as there is outside of such elements, only lines within them have text,
+    and neither links nor what is taken out there divides it.
     """
     tokens = list(_TOKEN.finditer(page))
     opened = {m[3].lower() for m in tokens if m[3] and not m[2]}
-    root = next((t for t in ("article", "main") if t in opened), None)
+    for root in ("article", "main"):
+        if root in opened:
+            lines, most, outside = _lines_within(page, tokens, root)
+            if most >= outside:
+                return lines
+    return _lines_within(page, tokens, None)[0]
+
+
+def _lines_within(page: str, tokens: list[re.Match], root: str | None) -> tuple[list[tuple[str, int]], int, int]:
+    """The lines, and the unlinked text of the ``root`` element with the most of it and of all outside.
+
+    Without a root, what is taken out divides the text, unless it lies between text blocks of one parent.
+    """
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    linked = depth = in_link = at = i = 0
+    linked = depth = in_link = at = i = held = most = outside = 0
+    # Open boxes by tag and place, how many of each tag, and whether a text block is open in the last.
+    boxes, open_boxes, in_block = [("", -1)], Counter(), False
+    # Parents of the last text, and of what was taken out since.
+    parents: set[int] = set()
+    removed: set[int] = set()
 
     def end_line():
-        nonlocal linked
+        nonlocal linked, held, outside, parents
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
+        unlinked = len(text) - min(len(text), linked)
+        if depth:
+            held += unlinked
+        else:
+            outside += unlinked
+        if text and not root:
+            now = {place for _, place in boxes[-1 if in_block else -2:]}
+            if not removed <= parents & now:
+                lines.extend([("", 0)] * WINDOW)
+            removed.clear()
+            parents = now
         if text and (depth or not root):
             lines.append((text, 0 if depth else min(len(text), linked)))
         elif text:
@@ -107,8 +139,7 @@ def _lines(page: str) -> list[tuple[str, int]]:
         if not m[2] and tag not in _VOID_TAGS and _is_aside(tag, m[4], depth > 0):
             end_line()
             i, at = _after_element(tokens, i, tag, root, len(page))
-            if not depth:
-                lines.extend([("", 0)] * WINDOW)
+            removed.add(boxes[-1][1])
         elif tag == "a":
             in_link = not m[2]
         elif tag == "br":
@@ -116,13 +147,24 @@ def _lines(page: str) -> list[tuple[str, int]]:
         elif tag == root:
             end_line()
             before, depth = depth, max(0, depth + (-1 if m[2] else 1))
+            if not depth:
+                most, held = max(most, held), 0
             if not before or not depth:
                 lines.extend([("", 0)] * WINDOW)
         elif tag in _BLOCK_TAGS:
             end_line()
+            in_block = not m[2] and tag not in _BOX_TAGS
+            if tag in _BOX_TAGS and not m[2]:
+                boxes.append((tag, at))
+                open_boxes[tag] += 1
+            elif open_boxes[tag]:
+                closed = ""
+                while closed != tag:
+                    closed = boxes.pop()[0]
+                    open_boxes[closed] -= 1
     parts.append(page[at:])
     end_line()
-    return lines
+    return lines, max(most, held), outside
 
 
 def _after_element(tokens: list[re.Match], i: int, tag: str, root: str | None, length: int) -> tuple[int, int]:

@@ -80,6 +80,20 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert main_text(None) == main_text("") == main_text("<p") == ""
 
 
+@pytest.mark.parametrize("box", ["<div class='ad'>Buy now</div>", "<form>Your name</form>", "<aside>News by mail</aside><nav>Top</nav>"])
+def test_main_text_goes_on_after_what_is_taken_out(box):
+    menu = "<div>A slogan</div><nav><a href='/'>Home</a></nav>"
+    assert main_text(f"<body>{menu}<div><p>First part{box}<p>Second, longer part</div><footer>Imprint</footer>") == "First part Second, longer part"
+    assert main_text(f"<body>{menu}<div><div>First part</div>{box}<ul><li>Second</ul></div>") == "First part Second"
+
+
+@pytest.mark.parametrize("tag", ["main", "div"])
+def test_a_teaser_is_not_the_main_text(tag):
+    teasers = "<div><article>Read this</article><article>And that</article></div>"
+    assert "The real text of this page" in main_text(f"<body><{tag}><p>The real text of this page</p></{tag}>{teasers}")
+    assert main_text(f"<body><article>The real text</article>{teasers}") == "The real text"
+
+
 def test_mix_targets_and_routes():
     assert share_targets({"a": 10, "b": 100}, {"a": 3, "b": 1}, 80, 2) == {"a": 20.0, "b": 60.0}
     # Documents of both sources fill the quota that the others leave, before anything is repeated.
