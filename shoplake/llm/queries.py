@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import table_path
-from . import byte_bpe, html_text, language, mixing, simhash, toxicity, url_rules, vector_graph, winnowing
+from . import (byte_bpe, html_text, language, mixing, simhash, token_alignment, toxicity, url_rules, vector_graph,
+               winnowing)
 from .folds import held_out, small_if_measured
 from .tables import stored
 
 # Rank file of the multilingual byte-level vocabulary, in the tokenizer folder.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+# Files of the two vocabularies that are aligned: ranks of byte-level tokens, and a SentencePiece model.
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")
 # A document counts as toxic from this score on.
 TOXIC = 0.3
 # Sources in the order of their names take these weights in turn; the mix has 1.5 times the corpus's words.
@@ -83,6 +86,16 @@ def tokenize(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return byte_bpe.round_trip(documents, ranks)
 
 
+def aligned_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies align in every text, and how common the linked pairs are in all texts."""
+    paths = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_VOCABULARIES]
+    texts = _read(spark, source_dir, "documents").select("doc_id", "text")
+    aligned = stored(token_alignment.align_texts(texts, *paths), "aligned_tokens", compression="zstd")
+    counted = token_alignment.add_link_counts(aligned, token_alignment.count_links(aligned, *paths), *paths)
+    return token_alignment.add_group_digests(counted, *paths).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """What words say about toxicity, learned from the labelled documents that are not held out."""
     return toxicity.learn_toxic_words(documents, labels.filter(~held_out(F.col("doc_id"))))

@@ -12,14 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ..session import work_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` below ``spark.checkpoint.dir`` and read it back, which cuts its lineage.
 
     An executor that is lost later costs only a reread: the files are shared.
     The folder stays, since the returned DataFrame reads it when it is used.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
