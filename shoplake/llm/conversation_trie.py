@@ -146,7 +146,7 @@ def conversation_trie(conversations: DataFrame, id_column: str = "conv_id", turn
     def start():
         def compute(rows):
             trie = ZFastTrie()
-            sizes = {p[-1]: s for p, s in zip(rows["path"], rows["sizes"])}
+            sizes = {_ROOT: [0]} | {p[-1]: s for p, s in zip(rows["path"], rows["sizes"])}
             trie.insert([(p, (i is None, i if i is not None else 0, p[-1])) for i, p in zip(rows["id"], rows["path"])])
             out = [(p[d], p[d - 1] if d else None, d, sizes[p[-1]][d], n, f[0], None if f[0] else f[1], f[2])
                    for p, d, n, f in trie.expanded()]

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import table_path
-from . import (byte_bpe, html_text, language, mixing, simhash, token_alignment, toxicity, url_rules, vector_graph,
-               winnowing)
+from . import (byte_bpe, html_text, language, mixing, repeated_text, simhash, token_alignment, toxicity, url_rules,
+               vector_graph, winnowing)
 from .folds import held_out, small_if_measured
 from .tables import stored
 
@@ -96,6 +96,13 @@ def aligned_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | No
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes or more that occur earlier."""
+    kept = repeated_text.remove_repeated_text(_read(spark, source_dir, "documents"), length=100)
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """What words say about toxicity, learned from the labelled documents that are not held out."""
     return toxicity.learn_toxic_words(documents, labels.filter(~held_out(F.col("doc_id"))))
