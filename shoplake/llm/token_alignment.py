@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ from .tables import map_batches, stored, text_groups
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
 # Characters encoded at a time.
 _CHARACTERS = 1_000_000
+# Distinct words remembered with their ids; a few more until the texts at hand are done.
+_WORDS = 300_000
 # Ranges of a long text are cut within a word only if the word's ends are this near.
 _MARGIN = 1024
 # Fragments joined by one task at a time.
@@ -94,23 +96,36 @@ class TokenPair:
                         for i in range(self._b.get_piece_size()) for p in [self._b.id_to_piece(i)]]
         self.a_lengths = np.array(list(map(len, self.a_bytes)))
         self.b_lengths = np.array(list(map(len, self.b_bytes)))
+        self._forget()
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], list[bool]]:
         """Ids of a space and each text by either tokenizer, and whether both spell it."""
-        known: dict[str, int] = {}
-        words = [np.array([known.setdefault(w, len(known)) for w in _BREAK.split(t)]) for t in texts]
-        a = [self._a.encode_ordinary(" " + w) for w in known]
-        b = self._b.encode(list(known), num_threads=1)
-        sound = np.array([b"".join(map(self.a_bytes.__getitem__, i)) == s == b"".join(map(self.b_bytes.__getitem__, j))
-                          for w, i, j in zip(known, a, b) for s in [b" " + w.encode()]])
-
-        def of_texts(ids):
-            counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter(chain.from_iterable(ids), np.uint16, counts.sum())
+        if len(self._known) > _WORDS:
+            self._forget()
+        before = len(self._known)
+        words = [np.array([self._known.setdefault(w, len(self._known)) for w in _BREAK.split(t)]) for t in texts]
+        new = list(islice(self._known, before, None))
+        a = [self._a.encode_ordinary(" " + w) for w in new]
+        b = self._b.encode(new, num_threads=1)
+        spelled_a, spelled_b = self.a_bytes.__getitem__, self.b_bytes.__getitem__
+        self._sound = np.concatenate([self._sound, np.array([
+            b"".join(map(spelled_a, i)) == (" " + w).encode() == b"".join(map(spelled_b, j)) for w, i, j in zip(new, a, b)], bool)])
+
+        def of_texts(side, ids):
+            flat, counts = self._ids[side]
+            counts = np.concatenate([counts, np.fromiter(map(len, ids), np.int64, len(ids))])
+            flat = np.concatenate([flat, np.fromiter(chain.from_iterable(ids), np.uint16)])
+            self._ids[side] = flat, counts
             starts = np.cumsum(counts) - counts
             return [flat[_ranges(starts[w], counts[w])] for w in words]
 
-        return of_texts(a), of_texts(b), [bool(sound[w].all()) for w in words]
+        return of_texts(0, a), of_texts(1, b), [bool(self._sound[w].all()) for w in words]
+
+    def _forget(self) -> None:
+        """Start anew with the words that are encoded already."""
+        self._known: dict[str, int] = {}
+        self._sound = np.empty(0, bool)
+        self._ids = [(np.empty(0, np.uint16), np.empty(0, np.int64))] * 2
 
     def fragment(self, text: str, low: int, high: int | None) -> Fragment:
         """The tokens of a space and ``text`` that start at the bytes from ``low`` up to ``high`` (or the end)."""
