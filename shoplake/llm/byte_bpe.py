@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from .tables import map_batches, text_groups
+from .tables import map_batches, text_groups, worker_tools
 
 # How texts are split into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -137,7 +137,7 @@ class Tokenizer:
         # Ids as bytes, by word, and by what stands between two spaces.
         self.words: dict[str, bytes] = {}
         self.spaced: dict[str, bytes | None] = {}
-        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "150MB"})
+        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "150MB", "temp_directory": ""})
         # Bytes stand as the characters of the same code, since text can be aggregated.
         vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()),
                                "bytes": [t.decode("latin-1") for t in ranks]})
@@ -201,20 +201,14 @@ class Tokenizer:
         return [found.get(i, "").encode("latin-1") for i in range(len(ids))]
 
 
-# The last tokenizer of this worker process, by its vocabulary and pattern; later tasks go on with it.
-_LAST: dict[str, Tokenizer] = {}
-
-
 def _per_task(df: DataFrame, ranks: dict[bytes, int], pattern: str, schema: str,
               compute: Callable[[Tokenizer, dict], dict]) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
     name = hashlib.sha256(repr((sorted(ranks.items()), pattern)).encode()).hexdigest()
 
     def start():
-        if name not in _LAST:
-            _LAST.clear()
-            _LAST[name] = Tokenizer(shared.value[0], pattern, shared.value[1])
-        return lambda rows: compute(_LAST[name], rows)
+        tokenizer = worker_tools(name, lambda: Tokenizer(shared.value[0], pattern, shared.value[1]))
+        return lambda rows: compute(tokenizer, rows)
 
     return map_batches(df, start, schema)
 

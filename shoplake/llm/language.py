@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from .tables import map_batches, text_groups
+from .tables import map_batches, release_memory, text_groups
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -28,7 +28,7 @@ SCRIPT_SHARE = 0.01
 # Documents per language to learn from, about; the others change the letter statistics little.
 SAMPLE = 2_000
 # Distinct words whose scores a task keeps at a time, and characters it works on at a time.
-_KEPT_WORDS = 500_000
+_KEPT_WORDS = 300_000
 _CHARACTERS = 2_000_000
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -151,6 +151,12 @@ def learn_languages(documents: DataFrame, text_column: str = "text", lang_column
     return LanguageModel(languages, counts[:BUCKETS], counts[BUCKETS:])
 
 
+def _words(text: str) -> list[str]:
+    """The words of a text; none if all are number signs, such as those for one half, which the pattern takes for letters."""
+    words = _WORD.findall(text.lower())
+    return words if any(c.isalpha() for w in words for c in w) else []
+
+
 class Identifier:
     """Labels texts with a model, and keeps the scores of the words it has met."""
 
@@ -159,7 +165,7 @@ class Identifier:
         self.table = np.empty((0, len(model.languages) if model else 0), np.float32)
 
     def label_all(self, texts: list[str | None]) -> list[dict]:
-        words = [_WORD.findall((t or "").lower()) if self.model else [] for t in texts]
+        words = [_words(t or "") if self.model else [] for t in texts]
         if len(self.places) > _KEPT_WORDS:
             self.places, self.table = {}, self.table[:0]
         if new := list({w for own in words for w in own}.difference(self.places)):
@@ -193,8 +199,11 @@ def language_of(spark: SparkSession, model: LanguageModel | None) -> Callable[[C
 
     @F.arrow_udf(result)
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         identifier = Identifier(shared.value)
         for texts in batches:
             yield pa.array([x for some in text_groups(texts.to_pylist(), _CHARACTERS) for x in identifier.label_all(some)], kind)
+        del identifier
+        release_memory()
 
     return identify

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import ctypes
+from collections.abc import Callable, Hashable
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,3 +54,23 @@ def text_groups(texts: list[str | None], characters: int) -> list[list[str | Non
         groups[-1].append(text)
         size += len(text or "")
     return groups
+
+
+# What a worker process keeps between tasks: the tools of one operator at a time.
+_TOOLS: dict[Hashable, Any] = {}
+
+
+def worker_tools(key: Hashable, make: Callable[[], Any]) -> Any:
+    """Tools that are costly to set up, kept for the worker's next tasks until another operator needs its own."""
+    if key not in _TOOLS:
+        release_memory()
+        _TOOLS[key] = make()
+    return _TOOLS[key]
+
+
+def release_memory() -> None:
+    """Drop kept tools, and give freed memory back to the system, where the executor's other processes can use it."""
+    _TOOLS.clear()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)

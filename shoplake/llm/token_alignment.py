@@ -26,7 +26,7 @@ import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
 from .byte_bpe import SPLIT_PATTERN, read_ranks
-from .tables import map_batches, stored, text_groups
+from .tables import map_batches, stored, text_groups, worker_tools
 
 # Both tokenizers start a new token at a single space between other characters, so texts are encoded word by word.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
@@ -279,22 +279,13 @@ def join_fragments(fragments: DataFrame) -> DataFrame:
         fragments = fragments.groupBy("row", F.floor(F.col("part") / _FAN_IN)).applyInArrow(join, _FRAGMENT)
 
 
-# The last pair of tokenizers of this worker process, by its files.
-_LAST: dict[tuple[str, str], TokenPair] = {}
-
-
 def _shared_pair(spark, ranks_path: str, pieces_path: str):
     """A function that gives the pair of tokenizers within a task; the driver reads the files once."""
     with open(pieces_path, "rb") as file:
         shared = spark.sparkContext.broadcast((read_ranks(ranks_path), file.read()))
     name = (ranks_path, pieces_path)
 
-    def pair() -> TokenPair:
-        if name not in _LAST:
-            _LAST.clear()
-            _LAST[name] = TokenPair(*shared.value)
-        return _LAST[name]
-    return pair
+    return lambda: worker_tools(name, lambda: TokenPair(*shared.value))
 
 
 def _id_groups(rows: dict[str, list], size: int = 1_000_000) -> Iterator[tuple[slice, list, np.ndarray, np.ndarray]]:
