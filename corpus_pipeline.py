@@ -47,8 +47,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of the sources does: not at all, once or twice."""
     sizes = stored(docs.select(F.col("doc_id").alias("id"), mixing.word_count(F.col("text")).alias("size"), "source"),
                    "document_sizes")
-    copies = queries.mixed_documents(spark, sizes).groupBy("id").agg(F.max("copies").alias("__copies"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
+    copies = queries.mixed_documents(spark, sizes).groupBy(F.col("id").alias("__id")).agg(F.max("copies").alias("__copies"))
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(F.col("__id")))
                 .withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("__copies").cast("int")))).filter("__copy > 0")
                 .select(docs.columns))
 
