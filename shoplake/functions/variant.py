@@ -26,6 +26,20 @@ def once(df: DataFrame, keep: Sequence[str], *columns: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*columns))))
 
 
+def parse_single(df: DataFrame, keep: Sequence[str], text: str) -> DataFrame:
+    """The columns in ``keep``, and ``json``: the JSON value of ``text``, null if malformed or if more follows it.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two array elements; the second, the text's length, must come right after it.
+    """
+    size = F.length(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), size.cast("string"), F.lit("]")))
+    parsed = once(df, keep, size.alias("__size"), pair.alias("__pair"))
+    alone = ((F.try_variant_get("__pair", "$[1]", "int") == F.col("__size"))
+             & F.try_variant_get("__pair", "$[2]", "variant").isNull())
+    return once(parsed, keep, F.when(alone, F.try_variant_get("__pair", "$[0]", "variant")).alias("json"))
+
+
 def member(v: Column, name: str) -> Column:
     """The member ``name`` of a JSON object as a variant; SQL null when absent."""
     return F.try_variant_get(v, f"$.{name}", "variant")

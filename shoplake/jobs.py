@@ -85,6 +85,10 @@ def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return _customers(spark, source_dir)
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.customer_history(_t(spark, source_dir, "customer_records"))
+
+
 def current_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return _products(spark, source_dir)
 
@@ -175,6 +179,10 @@ def fct_customer_rfm(spark: SparkSession, source_dir: str, as_of=None) -> DataFr
 
 # --- fraud -----------------------------------------------------------------------
 
+def velocity_bursts(spark: SparkSession, source_dir: str, window_minutes: int = 60) -> DataFrame:
+    return fraud.velocity_bursts(_current(spark, source_dir), window_minutes)
+
+
 def fct_fraud_monitoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return fraud.fct_fraud_monitoring(_staged(spark, source_dir))
 
@@ -384,6 +392,22 @@ def landed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_lake_orders(spark, lake_root)
 
 
+def compact_order_lake(spark: SparkSession, source_dir: str, target_bytes: int | None = None) -> DataFrame:
+    """Land the orders of each topic partition as a batch of its own, then merge the small files this leaves."""
+    from .session import work_dir
+    from .sources.lake import TARGET_BYTES, compact_lake, write_lake_orders
+    lake_root = f"{work_dir(spark, 'compact_order_lake')}/raw/orders"
+    feed = _t(spark, source_dir, "order_feed")
+    for (partition,) in feed.select("feed_partition").distinct().collect():
+        write_lake_orders(orders.landed_orders(feed.filter(F.col("feed_partition") == partition)), lake_root, partition)
+    return compact_lake(spark, lake_root, target_bytes or TARGET_BYTES)
+
+
+def reconcile_order_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that only the topic or only the buffer files hold, or that differ between them."""
+    return audits.reconcile_orders(_stored_orders(spark, source_dir), ingest_event_buffer(spark, source_dir))
+
+
 def stream_orders_to_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the order feed into a lake and keyed table; returns the keyed table."""
     from .session import work_dir
@@ -404,6 +428,20 @@ def stream_fraud_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_alerts(spark, paths)
 
 
+def stream_fraud_alerts_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts that the stream raised and keeps, though corrections that came later took away their reason.
+
+    The stream reads the order feed first and the corrections then, with one checkpoint.
+    """
+    from .session import work_dir
+    from .streaming.orders import OrderStreamPaths, keyed_orders, stream_alerts
+    from .streaming.orders import stream_orders_to_lake as run
+    paths = OrderStreamPaths(work_dir(spark, "stream_fraud_alerts_corrections"))
+    for names in ("order_feed", "{order_feed,order_corrections}"):
+        run(spark, _feed_stream(spark, source_dir, names), paths, score_fraud=True)
+    return fraud.outdated_alerts(stream_alerts(spark, paths), keyed_orders(spark, paths))
+
+
 def ingest_event_buffer(spark: SparkSession, source_dir: str, ingest_time=None) -> DataFrame:
     """Consume the buffer lines as a stream; returns the keyed order table."""
     from .session import work_dir

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..functions.money import cents, dollars
 from ..functions.times import utc_wall_clock
-from ..schemas import ORDER_FEED_SCHEMA
+from ..schemas import ORDER_COLUMNS, ORDER_FEED_SCHEMA
 from .orders import accepted_orders
 
 # Payload columns compared when telling versions of an order apart.
@@ -63,6 +63,23 @@ def orphan_order_customers(orders: DataFrame, customers: DataFrame) -> DataFrame
     return orphans.select("customer_id", "orders", dollars("__cents").alias("revenue"), "last_order_at")
 
 
+def reconcile_orders(topic: DataFrame, buffer: DataFrame) -> DataFrame:
+    """Every order of either keyed table: where it was found, and which columns differ if in both.
+
+    Nulls are equal to each other only; id and creation time are not compared.
+    """
+    compared = sorted(c for c in ORDER_COLUMNS if c not in ("order_id", "created_at"))
+    both = topic.select("order_id", F.struct(*ORDER_COLUMNS).alias("t")).join(
+        buffer.select("order_id", F.struct(*ORDER_COLUMNS).alias("b")), "order_id", "full")
+    differing = F.filter(F.array(*(F.when(~F.col(f"t.{c}").eqNullSafe(F.col(f"b.{c}")), c) for c in compared)),
+                         lambda name: name.isNotNull())
+    in_topic, in_buffer = F.col("t").isNotNull(), F.col("b").isNotNull()
+    return both.select(
+        "order_id", F.when(in_topic & in_buffer, "both").when(in_topic, "topic").otherwise("buffer").alias("found_in"),
+        F.col("t.total_amount").alias("topic_amount"), F.col("b.total_amount").alias("buffer_amount"),
+        F.when(in_topic & in_buffer, differing).alias("differing_columns"))
+
+
 # Reference SQL (DuckDB, over the input tables as views).
 def _reference_sql():
     from .orders import CURRENT_ORDERS_SQL, _LANDED_ROWS_SQL

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..functions.money import cents, dollars
 from ..schemas import ALERT_COLUMNS
 from .rfm import _as_of_column
 from .upsert import upsert
@@ -70,6 +71,36 @@ def fraud_alerts(orders: DataFrame, as_of=None, existing: DataFrame | None = Non
     return upsert(existing.select(*ALERT_COLUMNS), detected, ["alert_id"]).select(*ALERT_COLUMNS)
 
 
+def outdated_alerts(alerts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Stored alerts that the rules no longer give for the current orders, with the amounts then and now."""
+    now = orders.select("order_id", F.col("total_amount").alias("current_amount"))
+    return (alerts.join(detect_alerts(orders).select("alert_id"), "alert_id", "left_anti").join(now, "order_id", "left")
+                  .select("alert_id", "order_id", "customer_id", "alert_type", F.col("total_amount").alias("alerted_amount"),
+                          "current_amount"))
+
+
+def velocity_bursts(orders: DataFrame, window_minutes: int = 60, min_orders: int = VELOCITY_MIN_ORDERS) -> DataFrame:
+    """Orders that are at least their customer's third within an hour, whether marked suspect or not.
+
+    The window reaches back from each order's creation, both ends included,
+    and holds orders of the same second too.  Time is cut into blocks, and
+    each block also gets the orders of the last ``window_minutes`` before it.
+    So the orders of one very busy customer spread over many tasks.
+    """
+    reach = window_minutes * 60
+    block = 24 * max(reach, 1)
+    second = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("created_at"))
+    own = F.floor(F.col("__second") / block)
+    timed = (orders.filter("customer_id is not null").select("order_id", "customer_id", "created_at", cents("total_amount").alias("__cents"))
+                   .withColumn("__second", second).withColumn("__own", own))
+    blocks = F.array_distinct(F.array("__own", F.floor((F.col("__second") + reach) / block)))
+    recent = Window.partitionBy("customer_id", "__block").orderBy("__second").rangeBetween(-reach, 0)
+    counted = timed.withColumn("__block", F.explode(blocks)).withColumns({
+        "orders_in_window": F.count(F.lit(1)).over(recent), "__window_cents": F.sum("__cents").over(recent)})
+    return counted.filter((F.col("__block") == F.col("__own")) & (F.col("orders_in_window") >= min_orders)).select(
+        "order_id", "customer_id", "created_at", "orders_in_window", dollars("__window_cents").alias("window_amount"))
+
+
 def risk_severity(amount: Column) -> Column:
     return (F.when(amount >= CRITICAL_THRESHOLD, "CRITICAL")
              .when(amount >= HIGH_VALUE_THRESHOLD, "HIGH").otherwise("MEDIUM"))
@@ -158,8 +189,15 @@ FROM ({STG_ORDERS_SQL}) s WHERE is_fraud_suspect OR total_amount_usd >= 2000
     latest = (f"WITH a AS ({alerts}) SELECT CAST(row_number() OVER (ORDER BY detected_at DESC, alert_id) AS INTEGER)"
               f" AS position, alert_id, order_id, customer_id, total_amount, alert_type, severity, detected_at "
               f"FROM a ORDER BY detected_at DESC, alert_id LIMIT 10")
-    return (with_current + high, with_current + repeat, with_current + velo, alerts, monitoring, summary, latest)
+    bursts = f"""{with_current}
+SELECT o.order_id, any_value(o.customer_id) AS customer_id, any_value(o.created_at) AS created_at,
+  count(*) AS orders_in_window, CAST(sum(CAST(round(w.total_amount * 100) AS BIGINT)) AS BIGINT) / 100.0 AS window_amount
+FROM current_orders o JOIN current_orders w ON w.customer_id = o.customer_id
+  AND w.created_at BETWEEN o.created_at - INTERVAL 60 MINUTE AND o.created_at
+GROUP BY o.order_id HAVING count(*) >= 3
+"""
+    return (with_current + high, with_current + repeat, with_current + velo, alerts, monitoring, summary, latest, bursts)
 
 
 (HIGH_VALUE_ALERTS_SQL, REPEAT_CUSTOMERS_SQL, VELOCITY_ALERTS_SQL, FRAUD_ALERTS_SQL, FCT_FRAUD_MONITORING_SQL,
- ALERT_SUMMARY_SQL, LATEST_ALERTS_SQL) = _reference_sql()
+ ALERT_SUMMARY_SQL, LATEST_ALERTS_SQL, VELOCITY_BURSTS_SQL) = _reference_sql()

@@ -21,12 +21,14 @@ def route_envelopes(lines: DataFrame, envelope_type: str = "order",
 
     A line holds one JSON value and nothing else.  The parser stops after the
     first value, so each line is parsed as the first of two array elements:
-    the second, the line's length, is found only if nothing follows the value.
+    the second, the line's length, is found and is the last only if nothing follows the value.
     """
     size = F.length("line")
     pair = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(","), size.cast("string"), F.lit("]")))
     parsed = once(lines, keys, size.alias("__size"), pair.alias("__pair"))
-    found = once(parsed.filter(F.try_variant_get("__pair", "$[1]", "int") == F.col("__size")), keys,
+    alone = ((F.try_variant_get("__pair", "$[1]", "int") == F.col("__size"))
+             & F.try_variant_get("__pair", "$[2]", "variant").isNull())
+    found = once(parsed.filter(alone), keys,
                  F.try_variant_get("__pair", "$[0].type", "variant").alias("__type"),
                  F.try_variant_get("__pair", "$[0].payload", "variant").alias("payload"))
     return found.filter((kind(F.col("__type")) == "STRING")

@@ -6,7 +6,7 @@ table widens when a new field appears (rows loaded before it read null).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from ..functions.times import parse_instant
 from ..operators.upsert import latest_per_key
@@ -54,6 +54,23 @@ def current_customers(records: DataFrame) -> DataFrame:
     return merged.select(*CUSTOMER_COLUMNS)
 
 
+def customer_history(records: DataFrame) -> DataFrame:
+    """Every version of each customer record, with the time from which and until which it held.
+
+    A version is a run of successive loads with equal attributes, where nulls
+    are equal; repeats within a load count once.  The last one has no end.
+    """
+    flat = flatten_nested(records)
+    attributes = CUSTOMER_COLUMNS[CUSTOMER_COLUMNS.index("first_name"):]
+    flat = flat.withColumns({c: F.lit(None).cast("string") for c in attributes if c not in flat.columns})
+    loads = Window.partitionBy("customer_id").orderBy("load_id")
+    values = F.struct(*attributes)
+    firsts = (flat.dropDuplicates(["customer_id", "load_id"])
+                  .withColumn("__changed", ~values.eqNullSafe(F.lag(values).over(loads))).filter("__changed"))
+    return firsts.select("customer_id", F.row_number().over(loads).alias("version"), F.col("extracted_at").alias("valid_from"),
+                         F.lead("extracted_at").over(loads).alias("valid_to"), *attributes)
+
+
 def current_products(catalog: DataFrame) -> DataFrame:
     """The products of the greatest load id; products missing from it are gone."""
     latest_load = catalog.select(F.max("load_id")).scalar()
@@ -98,3 +115,24 @@ EXCHANGE_RATE_HISTORY_SQL = """
 SELECT base_currency, target_currency, rate, timezone('UTC', try_cast(updated_at AS TIMESTAMPTZ)) AS updated_at
 FROM exchange_rate_snapshots
 """
+
+CUSTOMER_HISTORY_SQL = """
+WITH flat AS (
+  SELECT DISTINCT customer_id, load_id, extracted_at, first_name, last_name, email, country, tier, loyalty_points,
+    preferences.preferred_category AS preferences__preferred_category,
+    preferences.newsletter_subscribed AS preferences__newsletter_subscribed,
+    preferences.preferred_currency AS preferences__preferred_currency, registered_at, phone
+  FROM customer_records
+), packed AS (
+  SELECT *, to_json(struct_pack(first_name, last_name, email, country, tier, loyalty_points, preferences__preferred_category,
+    preferences__newsletter_subscribed, preferences__preferred_currency, registered_at, phone)) AS attributes FROM flat
+), firsts AS (
+  SELECT * FROM packed
+  QUALIFY attributes IS DISTINCT FROM lag(attributes) OVER (PARTITION BY customer_id ORDER BY load_id)
+)
+SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS version, extracted_at AS valid_from,
+  lead(extracted_at) OVER w AS valid_to,
+  first_name, last_name, email, country, tier, loyalty_points, preferences__preferred_category,
+  preferences__newsletter_subscribed, preferences__preferred_currency, registered_at, phone
+FROM firsts WINDOW w AS (PARTITION BY customer_id ORDER BY load_id)
+"""

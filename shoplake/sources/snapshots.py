@@ -36,8 +36,13 @@ def newest_path(spark: SparkSession, path: str) -> str | None:
     return None if number is None else snapshot_path(path, number)
 
 
+def next_number(spark: SparkSession, path: str) -> int:
+    """The number after those of all snapshots, unfinished ones included."""
+    return max(_numbers(spark, path), default=0) + 1
+
+
 def replace_table(df: DataFrame, path: str) -> str:
     """Write ``df`` as the table's next snapshot; returns its folder."""
-    folder = snapshot_path(path, max(_numbers(df.sparkSession, path), default=0) + 1)
+    folder = snapshot_path(path, next_number(df.sparkSession, path))
     df.write.parquet(folder)
     return folder

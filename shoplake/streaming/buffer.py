@@ -38,14 +38,20 @@ def read_buffer_text_stream(spark: SparkSession, folder: str, max_files_per_trig
 def number_text_lines(batch: DataFrame) -> DataFrame:
     """Give lines read from text files their 1-based line number within the file.
 
-    Rows of one file block arrive in file order, so an id taken before any
-    shuffle orders them; blocks order by their start offset.
+    The lines of a file block are read in order by one task, so ids taken
+    before any shuffle count them.  A line's number is its place in the block
+    after the lines of all earlier blocks of the file; only these few sums are
+    sorted, and one large file is numbered by many tasks.
     """
     if "line_no" in batch.columns:
         return batch
-    ordered = batch.withColumn("__seq", F.monotonically_increasing_id())
-    by_file = Window.partitionBy("file_name").orderBy("__block", "__seq")
-    return ordered.select("file_name", F.row_number().over(by_file).cast("int").alias("line_no"), "line")
+    lines = batch.withColumn("__seq", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("file_name").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "__block").agg(F.min("__seq").alias("__first"), F.count(F.lit(1)).alias("__lines"))
+    starts = blocks.select("file_name", "__block",
+                           (F.coalesce(F.sum("__lines").over(earlier), F.lit(0)) + 1 - F.col("__first")).alias("__shift"))
+    return lines.join(starts, ["file_name", "__block"]).select(
+        "file_name", (F.col("__seq") + F.col("__shift")).cast("int").alias("line_no"), "line")
 
 
 def read_envelope_table_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:

@@ -21,8 +21,18 @@ COMPACT_EVERY = 50
 _BATCH = "batch_id="
 
 
-def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
-    rows.write.mode("overwrite").parquet(f"{root}/{_BATCH}{int(batch_id)}")
+def write_batch(rows: DataFrame, root: str, batch_id: int, divided_by: str | None = None) -> None:
+    """Write a batch; with ``divided_by``, in one folder for each value of that column."""
+    _write(rows, f"{root}/{_BATCH}{int(batch_id)}", divided_by)
+
+
+def _write(rows: DataFrame, path: str, divided_by: str | None) -> None:
+    if divided_by is None:
+        rows.write.mode("overwrite").parquet(path)
+    else:
+        # Brings the rows of a value together, in several tasks where there are many.
+        (rows.hint("rebalance", divided_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy(divided_by).parquet(path))
 
 
 def read_log(spark: SparkSession, root: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -44,7 +54,8 @@ def read_log(spark: SparkSession, root: str, schema: T.StructType | str | None =
     return compacted.unionByName(batches, allowMissingColumns=True)
 
 
-def compact(spark: SparkSession, root: str, batch_id: int, every: int, keys: Sequence[str], order_by: Sequence[str]) -> None:
+def compact(spark: SparkSession, root: str, batch_id: int, every: int, keys: Sequence[str], order_by: Sequence[str],
+            divided_by: str | None = None) -> None:
     """Before batch ``batch_id`` is written, snapshot the log if ``every`` batches came since the last snapshot.
 
     Only the newest batch of a stream can be retried, so earlier ones are
@@ -61,7 +72,7 @@ def compact(spark: SparkSession, root: str, batch_id: int, every: int, keys: Seq
     # A retried batch leaves its own folder in the log; the snapshot must not hold it.
     rows = read_log(spark, root).filter(F.col("batch_id").isNull() | (F.col("batch_id") < batch_id))
     latest = latest_per_key(rows, keys, order_by).drop("batch_id")
-    latest.write.mode("overwrite").parquet(snapshots.snapshot_path(_snapshots(root), max(earlier)))
+    _write(latest, snapshots.snapshot_path(_snapshots(root), max(earlier)), divided_by)
 
 
 def _snapshots(root: str) -> str:
@@ -72,6 +83,10 @@ def _batches(spark: SparkSession, root: str) -> list[int]:
     return [int(n.removeprefix(_BATCH)) for n in child_names(spark, root) if n.startswith(_BATCH)]
 
 
+def has_batches_before(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return any(n < batch_id for n in _batches(spark, root))
+
+
 def log_exists(spark: SparkSession, root: str) -> bool:
     return path_exists(spark, root)
 

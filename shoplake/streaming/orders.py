@@ -21,6 +21,7 @@ from ..operators.upsert import latest_per_key
 from ..schemas import ALERT_COLUMNS, ORDER_COLUMNS, ORDER_FEED_SCHEMA, ORDER_FIELDS
 from ..sources.lake import read_lake_orders, write_lake_orders
 from . import keyed_log
+from .customer_state import CustomerState
 
 
 @dataclass
@@ -45,6 +46,10 @@ class OrderStreamPaths:
     def alerts_log(self) -> str:
         return f"{self.root}/warehouse/fraud_alerts_log"
 
+    @property
+    def customer_state(self) -> str:
+        return f"{self.root}/warehouse/customer_state"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoints/orders"
@@ -98,20 +103,14 @@ class OrderIngest:
     def _score(self, landed: DataFrame, batch_id: int) -> None:
         """Apply both alert rules to the batch's orders and the current orders of its customers.
 
-        Only the relevant part of the keyed log is deduplicated: orders of
-        this batch, and orders that have any version with one of the batch's
-        customers (their current version decides where they count).
+        A table that was ingested without scoring so far is read once, as part of the batch.
         """
-        log = add_default_column(keyed_log.read_log(self.spark, self.paths.keyed_log))
-        customers = landed.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        batch_ids = landed.select("order_id")
-        linked = log.join(customers, "customer_id", "left_semi").select("order_id")
-        relevant = log.join(batch_ids.unionByName(linked).distinct(), "order_id", "left_semi")
-        current = latest_per_key(relevant, ["order_id"], list(self.arrival_order)).select(*ORDER_COLUMNS)
-        touched = current.join(batch_ids.distinct(), "order_id", "left_semi")
-        history = current.join(customers, "customer_id", "left_semi")
+        state = CustomerState(self.spark, self.paths.customer_state, self.arrival_order, compact_every=self.compact_every)
         clock = self.as_of if self.as_of is not None else keyed_log.batch_clock(landed)
-        alerts = fraud.high_value_alerts(touched, clock).unionByName(fraud.velocity_alerts(history, clock))
+        known = batch_id == 0 or state.has_batches_before(batch_id)
+        seed = landed if known else keyed_log.read_log(self.spark, self.paths.keyed_log)
+        touched, theirs = state.update(seed, batch_id)
+        alerts = fraud.high_value_alerts(touched, clock).unionByName(fraud.velocity_alerts(theirs, clock))
         keyed_log.write_batch(alerts, self.paths.alerts_log, batch_id)
 
     def current_orders(self) -> DataFrame:

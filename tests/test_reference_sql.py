@@ -42,6 +42,8 @@ CASES = {
     "fraud_alerts": (jobs.fraud_alerts, fraud.FRAUD_ALERTS_SQL),
     "alert_summary": (jobs.alert_summary, fraud.ALERT_SUMMARY_SQL),
     "latest_alerts": (jobs.latest_alerts, fraud.LATEST_ALERTS_SQL),
+    "velocity_bursts": (jobs.velocity_bursts, fraud.VELOCITY_BURSTS_SQL),
+    "customer_history": (jobs.customer_history, extracts.CUSTOMER_HISTORY_SQL),
     "order_kpis": (jobs.order_kpis, serving.ORDER_KPIS_SQL),
     "top_countries": (jobs.top_countries, serving.TOP_COUNTRIES_SQL),
     "latest_orders": (jobs.latest_orders, serving.LATEST_ORDERS_SQL),
