@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from .tables import map_batches, release_memory, text_groups
+from .tables import bound_batches, map_batches, release_memory, text_groups
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -193,6 +193,7 @@ def language_of(spark: SparkSession, model: LanguageModel | None) -> Callable[[C
     the language with the most letters, ``score`` its share of them.  Null
     texts and texts without a letter are ``und`` with score 0 and no spans.
     """
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
     result = "struct<lang: string, score: double, spans: array<struct<lang: string, first_word: int, n_words: int>>>"
     kind = to_arrow_type(DataType.fromDDL(result))

@@ -91,8 +91,7 @@ def aligned_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | No
     paths = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_VOCABULARIES]
     texts = _read(spark, source_dir, "documents").select("doc_id", "text")
     aligned = stored(token_alignment.align_texts(texts, *paths), "aligned_tokens", compression="zstd")
-    counted = token_alignment.add_link_counts(aligned, token_alignment.count_links(aligned, *paths), *paths)
-    return token_alignment.add_group_digests(counted, *paths).select(
+    return token_alignment.summarize_links(aligned, token_alignment.count_links(aligned, *paths), *paths).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

@@ -7,12 +7,23 @@ from collections.abc import Callable, Hashable
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..session import work_dir
 
+# Size of the batches of rows that go to Python; a single row may be larger.
+_BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send rows to Python in batches of a few megabytes, whatever the length of the texts.
+
+    By default a batch may take 64 MB in the executor and several times that as Python objects.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+
 
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` below ``spark.checkpoint.dir`` and read it back, which cuts its lineage.
@@ -32,6 +43,7 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[[dict[str, list]], d
     ``start`` is called once per task and returns the function, so it can
     hold what all batches of the task share.
     """
+    bound_batches(df.sparkSession)
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):

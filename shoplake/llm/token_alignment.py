@@ -14,9 +14,11 @@ and joined as a tree.  Tokens belong to the range in which they start.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import chain, islice
 
 import numpy as np
@@ -288,7 +290,7 @@ def _shared_pair(spark, ranks_path: str, pieces_path: str):
     return lambda: worker_tools(name, lambda: TokenPair(*shared.value))
 
 
-def _id_groups(rows: dict[str, list], size: int = 1_000_000) -> Iterator[tuple[slice, list, np.ndarray, np.ndarray]]:
+def _id_groups(rows: dict[str, list], size: int = 500_000) -> Iterator[tuple[slice, list, np.ndarray, np.ndarray]]:
     """Neighbouring rows with about ``size`` bytes of ids: their slice, and the ids of each, flat."""
     start, held = 0, 0
     for stop, a in enumerate(rows["a_ids"], 1):
@@ -320,26 +322,52 @@ def count_links(aligned: DataFrame, ranks_path: str, pieces_path: str) -> DataFr
     return partial.groupBy("a", "b").agg(F.sum("count").alias("count"))
 
 
-def add_link_counts(aligned: DataFrame, counts: DataFrame, ranks_path: str, pieces_path: str,
-                    pairs: int = _PAIRS) -> DataFrame:
-    """Add ``count_sum``, the counts of a text's links added up, and ``n_best``: links with their b id's highest count.
-
-    ``counts`` comes from ``count_links``.  A pass over the texts holds the
-    counts of at most ``pairs`` pairs or of one b id; more take more passes.
+def _group_digests(tokens: TokenPair, written: pa.Array, a: np.ndarray, b: np.ndarray, links: tuple,
+                   sizes: list[tuple[int, int]]) -> Iterator[str]:
+    """Digest of the groups of each text, written as text; ``sizes`` are the texts' numbers of a and b tokens."""
+    i, j, _, closing = links
+    last_a, last_b = i[closing], j[closing]
+    ends_a, ends_b = (np.zeros(len(x), np.int64) for x in (a, b))
+    ends_a[last_a], ends_b[last_b] = 1, 1
+    group_a, group_b = np.cumsum(ends_a) - ends_a, np.cumsum(ends_b) - ends_b
+    order = np.empty(len(a) + len(b), np.int64)
+    order[np.arange(len(a)) + np.concatenate([[0], last_b + 1])[group_a]] = a.astype(np.int64) * 2 + ends_a
+    order[np.arange(len(b)) + last_a[group_b] + 1] = (len(tokens.a_bytes) + b.astype(np.int64)) * 2 + ends_b
+    strings = written.take(pa.array(order))
+    _, offsets, data = strings.buffers()
+    offsets, data = np.frombuffer(offsets, np.int32, len(strings) + 1), memoryview(data or b"")
+    place = 0
+    for n_a, n_b in sizes:
+        after = place + n_a + n_b
+        yield hashlib.sha256(data[offsets[place]:offsets[after] - 1]).hexdigest() if n_a else ""
+        place = after
+
+
+def summarize_links(aligned: DataFrame, counts: DataFrame, ranks_path: str, pieces_path: str, pairs: int = _PAIRS) -> DataFrame:
+    """Replace the ids of each text by figures about them.
+
+    ``n_a`` and ``n_b`` are numbers of tokens.  ``groups_sha256`` is a digest
+    of the groups written as text: a group is its a ids and its b ids in
+    decimal, as in ``1,2|3;4|5,6``; without tokens the digest is ''.
+    ``count_sum`` adds up the counts of the text's links, and ``n_best`` is
+    how many of them have the highest count of their b id; ``counts`` comes
+    from ``count_links``.  A pass over the texts holds the counts of about
+    ``pairs`` pairs; more take more passes.
     """
     spark = aligned.sparkSession
     pair = _shared_pair(spark, ranks_path, pieces_path)
     counts = stored(counts, "link_counts")
     shards = max(1, -(-counts.count() // pairs))
-    of_shard = F.col("b") % shards
-    aligned = aligned if shards == 1 else stored(aligned.withColumn("__row", F.monotonically_increasing_id()), "aligned")
     others = [c for c in aligned.columns if c not in ("a_ids", "b_ids")]
-    rows = aligned.select(F.struct(*others).alias("keys") if shards == 1 else F.struct("__row").alias("keys"), "a_ids", "b_ids")
-    kept = "a_ids binary, b_ids binary, " if shards == 1 else ""
-    schema = f"keys {rows.schema['keys'].dataType.simpleString()}, {kept}count_sum long, n_best long"
+    if shards > 1:
+        aligned = stored(aligned.withColumn("__row", F.monotonically_increasing_id()), "aligned")
+        others = ["__row"]
+    rows = aligned.select(F.struct(*others).alias("keys"), "a_ids", "b_ids")
+    schema = (f"keys {rows.schema['keys'].dataType.simpleString()}, n_a long, n_b long, groups_sha256 string, "
+              "count_sum long, n_best long")
 
     def one_pass(shard: int) -> DataFrame:
-        table = counts.filter(of_shard == shard).toArrow()
+        table = counts.filter(F.col("b") % shards == shard).toArrow()
         keys = table["a"].to_numpy().astype(np.int64) << 16 | table["b"].to_numpy()
         order = np.argsort(keys)
         highest = np.zeros(1 << 16, np.int64)
@@ -348,70 +376,30 @@ def add_link_counts(aligned: DataFrame, counts: DataFrame, ranks_path: str, piec
 
         def start():
             tokens, (keys, times, highest) = pair(), shared.value
+            written = pa.array([f"{i}{end}" for n, ends in ((len(tokens.a_bytes), ",|"), (len(tokens.b_bytes), ",;"))
+                                for i in range(n) for end in ends])
 
             def compute(rows):
-                sums, best = [], []
+                out = {"keys": rows["keys"], "n_a": [len(x) // 2 for x in rows["a_ids"]],
+                       "n_b": [len(x) // 2 for x in rows["b_ids"]], "groups_sha256": [], "count_sum": [], "n_best": []}
                 for part, a, b in _id_groups(rows):
-                    i, j, ends, _ = tokens.links(a, b)
+                    links = i, j, ends, _ = tokens.links(a, b)
                     of_b = b[j]
                     known = of_b % shards == shard
                     found = np.zeros(len(i), np.int64)
                     found[known] = times[np.searchsorted(keys, a[i][known].astype(np.int64) << 16 | of_b[known])]
-                    sizes = [len(x) // 2 for x in rows["a_ids"][part]]
-                    last = np.concatenate([[0], np.cumsum(tokens.a_lengths[a])])[np.cumsum(sizes)]
+                    last = np.concatenate([[0], np.cumsum(tokens.a_lengths[a])])[np.cumsum(out["n_a"][part])]
                     stops = np.searchsorted(ends, last, "right")
-                    for out, values in ((sums, found), (best, known & (found == highest[of_b]))):
-                        out += np.diff(np.concatenate([[0], np.cumsum(values)])[stops], prepend=0).tolist()
-                return {**rows, "count_sum": sums, "n_best": best}
+                    for name, values in (("count_sum", found), ("n_best", known & (found == highest[of_b]))):
+                        out[name] += np.diff(np.concatenate([[0], np.cumsum(values)])[stops], prepend=0).tolist()
+                    sizes = list(zip(out["n_a"][part], out["n_b"][part]))
+                    out["groups_sha256"] += [None] * len(sizes) if shard else _group_digests(tokens, written, a, b, links, sizes)
+                return out
             return compute
         return map_batches(rows, start, schema)
 
     if shards == 1:
-        return one_pass(0).select("keys.*", "a_ids", "b_ids", "count_sum", "n_best")
-    parts = one_pass(0)
-    for shard in range(1, shards):
-        parts = parts.union(one_pass(shard))
-    sums = parts.groupBy("keys.__row").agg(F.sum("count_sum").alias("count_sum"), F.sum("n_best").alias("n_best"))
-    return aligned.join(sums, "__row").drop("__row")
-
-
-def add_group_digests(aligned: DataFrame, ranks_path: str, pieces_path: str) -> DataFrame:
-    """Replace the ids by ``n_a``, ``n_b`` and ``groups_sha256``, a digest of the groups written as text.
-
-    A group is its a ids and its b ids in decimal, as in ``1,2|3;4|5,6``.  Without tokens the digest is ''.
-    """
-    import hashlib
-    pair = _shared_pair(aligned.sparkSession, ranks_path, pieces_path)
-    others = [c for c in aligned.columns if c not in ("a_ids", "b_ids")]
-    rows = aligned.select(F.struct(*others).alias("keys"), "a_ids", "b_ids")
-
-    def start():
-        tokens = pair()
-        written = pa.array([f"{i}{end}" for n, ends in ((len(tokens.a_bytes), ",|"), (len(tokens.b_bytes), ",;"))
-                            for i in range(n) for end in ends])
-
-        def compute(rows):
-            digests = []
-            for part, a, b in _id_groups(rows):
-                i, j, _, closing = tokens.links(a, b)
-                last_a, last_b = i[closing], j[closing]
-                ends_a, ends_b = (np.zeros(len(x), np.int64) for x in (a, b))
-                ends_a[last_a], ends_b[last_b] = 1, 1
-                group_a, group_b = np.cumsum(ends_a) - ends_a, np.cumsum(ends_b) - ends_b
-                text = np.empty(len(a) + len(b), np.int64)
-                text[np.arange(len(a)) + np.concatenate([[0], last_b + 1])[group_a]] = a.astype(np.int64) * 2 + ends_a
-                text[np.arange(len(b)) + last_a[group_b] + 1] = (len(tokens.a_bytes) + b.astype(np.int64)) * 2 + ends_b
-                strings = written.take(pa.array(text))
-                _, offsets, data = strings.buffers()
-                offsets, data = np.frombuffer(offsets, np.int32, len(strings) + 1), memoryview(data or b"")
-                place = 0
-                for x, y in zip(rows["a_ids"][part], rows["b_ids"][part]):
-                    after = place + (len(x) + len(y)) // 2
-                    digests.append(hashlib.sha256(data[offsets[place]:offsets[after] - 1]).hexdigest() if x else "")
-                    place = after
-            return {"keys": rows["keys"], "n_a": [len(x) // 2 for x in rows["a_ids"]],
-                    "n_b": [len(x) // 2 for x in rows["b_ids"]], "groups_sha256": digests}
-        return compute
-
-    schema = f"keys {rows.schema['keys'].dataType.simpleString()}, n_a long, n_b long, groups_sha256 string"
-    return map_batches(rows, start, schema).select("keys.*", "n_a", "n_b", "groups_sha256")
+        return one_pass(0).select("keys.*", "n_a", "n_b", "groups_sha256", "count_sum", "n_best")
+    sums = reduce(DataFrame.union, map(one_pass, range(shards))).groupBy("keys.__row").agg(
+        *(F.max(c).alias(c) for c in ("n_a", "n_b", "groups_sha256")), *(F.sum(c).alias(c) for c in ("count_sum", "n_best")))
+    return aligned.drop("a_ids", "b_ids").join(sums, "__row").drop("__row")

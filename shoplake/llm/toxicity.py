@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from .folds import BROADCAST_BYTES, small_if_measured
-from .tables import map_batches, stored
+from .tables import bound_batches, map_batches, stored
 
 DISCOUNT = 3.0
 # Log-likelihood ratio a word must exceed to count; below it lies what chance does to ordinary words.
@@ -100,6 +100,7 @@ def add_toxicity(documents: DataFrame, evidence: DataFrame, text_column: str = "
     size = evidence.agg(F.sum(F.octet_length("word") + _ENTRY_BYTES)).first()[0] or 0
     if size > broadcast_bytes:
         return _join_toxicity(documents, evidence, text_column, name)
+    bound_batches(documents.sparkSession)
     model = documents.sparkSession.sparkContext.broadcast({r["word"]: r["evidence"] for r in evidence.collect()})
 
     @F.arrow_udf("double")

@@ -67,8 +67,7 @@ def test_alignment_equals_plain_version(spark, paths, monkeypatch, long_text, pa
     """Also with nearly every text cut within words, and with counts spread over several passes."""
     rows = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, row string, a int")
     aligned = alignment.align_texts(rows, *paths, long_text=long_text)
-    counted = alignment.add_link_counts(aligned, alignment.count_links(aligned, *paths), *paths, pairs=pairs)
-    digests = alignment.add_group_digests(counted, *paths)
+    digests = alignment.summarize_links(aligned, alignment.count_links(aligned, *paths), *paths, pairs=pairs)
     got = sorted(tuple(r) for r in digests.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                                                   "groups_sha256").collect())
     assert got == _plain(TEXTS, paths)
@@ -90,4 +89,4 @@ def test_fragments_join_in_any_grouping(paths):
 def test_no_texts_give_no_rows(spark, paths):
     none = spark.createDataFrame([], "doc_id long, text string")
     aligned = alignment.align_texts(none, *paths)
-    assert alignment.add_link_counts(aligned, alignment.count_links(aligned, *paths), *paths).count() == 0
+    assert alignment.summarize_links(aligned, alignment.count_links(aligned, *paths), *paths).count() == 0
