@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .functions.times import received_second, utc_wall_clock
-from .operators import (audits, baskets, clicks, dimensions, fraud, orders, payloads, quality, rfm, sales,
+from .operators import (audits, baskets, clicks, dimensions, fraud, order_items, orders, payloads, quality, rfm, sales,
                         serving, staging)
 from .operators.currency import convert_order_currency as _convert
 from .sources import extracts, topics
@@ -349,6 +349,33 @@ def buffer_file_time(file_name: Column | str = "file_name") -> Column:
     return utc_wall_clock(F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX")))
 
 
+def silver_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _order_items(spark, source_dir).drop("created_at")
+
+
+def _order_items(spark, source_dir) -> DataFrame:
+    return order_items.order_items(orders.keyed_orders(_t(spark, source_dir, "order_feed"), keep=("items",)))
+
+
+def product_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_items.product_profitability(_order_items(spark, source_dir), _t(spark, source_dir, "product_catalog"))
+
+
+def score_fraud_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    from .operators.fraud_risk import score_fraud_risk as run
+    return run(_stored_orders(spark, source_dir))
+
+
+def recommend_products(spark: SparkSession, source_dir: str, days: int = 14) -> DataFrame:
+    """Ten products for every customer, learned from all but the last ``days`` days."""
+    from .operators.recommendations import recommend_products as run
+    bought = orders.keyed_orders(_t(spark, source_dir, "order_feed"), keep=("items",))
+    cutoff = _current(spark, source_dir).select(F.max("created_at") - F.make_dt_interval(F.lit(days))).scalar()
+    bought = bought.filter(F.col("created_at") < cutoff).select("customer_id", F.explode("items.product_id").alias("product_id"))
+    seen = clicks.first_deliveries(_landed_clicks(spark, source_dir)).filter(F.col("event_time") < cutoff)
+    return run(bought, seen, extracts.current_products(_t(spark, source_dir, "product_catalog")))
+
+
 def route_envelopes(spark: SparkSession, source_dir: str, envelope_type: str = "order") -> DataFrame:
     return payloads.route_envelopes(_t(spark, source_dir, "envelope_lines"), envelope_type)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shoplake import jobs
-from shoplake.operators import (audits, baskets, clicks, dimensions, fraud, orders, quality, rfm, sales, serving,
+from shoplake.operators import (audits, baskets, clicks, dimensions, fraud, order_items, orders, quality, rfm, sales, serving,
                                 staging)
 from shoplake.sources import extracts
 
@@ -42,6 +42,8 @@ CASES = {
     "fraud_alerts": (jobs.fraud_alerts, fraud.FRAUD_ALERTS_SQL),
     "alert_summary": (jobs.alert_summary, fraud.ALERT_SUMMARY_SQL),
     "latest_alerts": (jobs.latest_alerts, fraud.LATEST_ALERTS_SQL),
+    "silver_order_items": (jobs.silver_order_items, order_items.SILVER_ORDER_ITEMS_SQL),
+    "product_profitability": (jobs.product_profitability, order_items.PRODUCT_PROFITABILITY_SQL),
     "velocity_bursts": (jobs.velocity_bursts, fraud.VELOCITY_BURSTS_SQL),
     "customer_history": (jobs.customer_history, extracts.CUSTOMER_HISTORY_SQL),
     "order_kpis": (jobs.order_kpis, serving.ORDER_KPIS_SQL),
