@@ -52,6 +52,9 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[[dict[str, list]], d
             if batch.num_rows:
                 columns = compute(batch.to_pydict())
                 yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in arrow], schema=arrow)
+        # The worker may stay idle next to those of the following stages.
+        del compute
+        trim_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -81,8 +84,13 @@ def worker_tools(key: Hashable, make: Callable[[], Any]) -> Any:
 
 
 def release_memory() -> None:
-    """Drop kept tools, and give freed memory back to the system, where the executor's other processes can use it."""
+    """Drop kept tools and the memory that they took."""
     _TOOLS.clear()
+    trim_memory()
+
+
+def trim_memory() -> None:
+    """Give freed memory back to the system, where the executor's other processes can use it."""
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
         trim(0)
