@@ -25,7 +25,7 @@ from .tables import map_batches, text_groups, worker_tools
 # How texts are split into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct pieces of text a worker remembers, and characters it encodes or decodes at a time.
-_KEPT = 900_000
+_KEPT = 350_000
 _CHARACTERS = 1_000_000
 # Words of more bytes than this are encoded by a query that contracts many pairs of a word at once.
 _LONG = 256
@@ -134,9 +134,10 @@ class Tokenizer:
         self.split = regex.compile(pattern).findall
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.encode_long_words = ENCODE_LONG_WORDS.format(reach=max(map(len, ranks)) + 1)
-        # Ids as bytes, by word, and by what stands between two spaces.
+        # Ids as bytes, by word and by what stands from one space to the next.
         self.words: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes | None] = {}
+        # What follows a space but cannot be cut from the text there.
+        self.uncut: set[str] = set()
         self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "150MB", "temp_directory": ""})
         # Bytes stand as the characters of the same code, since text can be aggregated.
         vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()),
@@ -172,23 +173,29 @@ class Tokenizer:
         A space between two other characters always begins a word, so texts
         are cut there first, and what lies between is split only once.
         """
-        if len(self.words) + len(self.spaced) > _KEPT:
+        if len(self.words) + len(self.uncut) > _KEPT:
             self.words.clear()
-            self.spaced.clear()
-        parts = [(t or "").split(" ") for t in texts]
-        new = {p for own in parts for p in own[1:]}.difference(self.spaced)
+            self.uncut.clear()
+        parts = []
+        for text in texts:
+            head, *rest = (text or "").split(" ")
+            parts.append((head, [" " + p for p in rest]))
+        new = {p for _, rest in parts for p in rest}.difference(self.words)
         # Next to other white space, a space may belong to a longer run: such texts are split as a whole.
-        split = {p: self.split(" " + p) if p and not (p[0].isspace() or p[-1].isspace()) else None for p in new}
-        heads = [self.split(own[0]) for own in parts]
-        whole = {i: self.split(t) for i, (t, own) in enumerate(zip(texts, parts)) if len(own) > 1 and (
-            own[0] == "" or own[0][-1].isspace() or any(split.get(p, True) is None or self.spaced.get(p, True) is None for p in own[1:]))}
-        words = {w for group in (split.values(), heads, whole.values()) for own in group if own for w in own}
+        self.uncut.update(p for p in new if p == " " or p[1].isspace() or p[-1].isspace())
+        split = {p: self.split(p) for p in new.difference(self.uncut)}
+        heads, whole = {}, {}
+        for i, (text, (head, rest)) in enumerate(zip(texts, parts)):
+            if rest and (head == "" or head[-1].isspace() or not self.uncut.isdisjoint(rest)):
+                whole[i] = self.split(text)
+            else:
+                heads[i] = self.split(head)
+        words = {w for group in (split.values(), heads.values(), whole.values()) for own in group for w in own}
         if words := list(words.difference(self.words)):
             self._encode_words(words)
-        self.spaced.update((p, own and self._ids(own)) for p, own in split.items())
-        return [np.frombuffer(self._ids(whole[i]) if i in whole else
-                              b"".join([self._ids(heads[i]), *(self.spaced[p] for p in own[1:])]), np.int32)
-                for i, own in enumerate(parts)]
+        self.words.update((p, self._ids(own)) for p, own in split.items() if len(own) > 1)
+        return [np.frombuffer(self._ids(whole[i] if i in whole else heads[i] + rest), np.int32)
+                for i, (_, rest) in enumerate(parts)]
 
     def decode_all(self, ids: list[np.ndarray]) -> list[bytes]:
         """The bytes that each list of ids stands for."""
