@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 
 from shoplake.llm import byte_bpe, language, tool_calls, winnowing
-from shoplake.llm.html_text import main_text
+from shoplake.llm.html_text import SURGE, WINDOW, main_text, text_stretch
 from shoplake.llm.mixing import route_words, share_targets
 from shoplake.llm.simhash import fingerprint, position_triples
 
@@ -94,6 +94,37 @@ def test_a_teaser_is_not_the_main_text(tag):
     assert main_text(f"<body><article>The real text</article>{teasers}") == "The real text"
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "post comments-open", "with-banner", "content no-ads", "share-price-report", "sidebar"])
+def test_names_of_boxes_do_not_take_the_article(name):
+    article = "<h1>Title</h1><p>The text of the article</p>"
+    assert main_text(f"<body><nav>Top</nav><div class='{name}'><article>{article}</article></div>") == "Title The text of the article"
+    assert main_text(f"<body><nav>Top</nav><article class='{name}'>{article}</article>") == "Title The text of the article"
+    assert main_text(f"<body><p>Intro</p><section id=\"{name}\">{article}</section>").endswith("Title The text of the article")
+
+
+def test_menus_and_footers_without_telling_names_go():
+    text = "A paragraph of some length, as articles have them. " * 4
+    page = (f"<div>Home</div><div>Products</div><div><h1>Title</h1><p>{text}</p><p>Short.</p><div>{text}</div><p>End.</p></div>"
+            "<div>© 2020 Example. All rights reserved.</div><p>Copyright Example</p><div><a href='/'>Imprint</a></div>")
+    assert main_text(page) == " ".join(["Title", text.strip(), "Short.", text.strip(), "End."])
+
+
+def test_stretch_of_most_text_equals_a_plain_search():
+    draw = random.Random(8)
+    for _ in range(500):
+        weights = [draw.choice([-5, 0, 0, 0, 3, 20, 300]) for _ in range(draw.randint(0, 25))]
+        firm = [draw.random() < 0.3 for _ in weights]
+        held = [max(w, 0) for w in weights]
+        fullest = max((sum(held[i:i + WINDOW]) for i in range(len(held))), default=0)
+        # Every stretch between two lines with text that has no window without text.
+        stretches = [(i, j) for i in range(len(held)) for j in range(i + 1, len(held) + 1) if held[i] and held[j - 1]
+                     and all(any(held[k:k + WINDOW]) for k in range(i, j - WINDOW + 1))]
+        stretches = [(i, j) for i, j in stretches if max(sum(held[k:k + WINDOW]) for k in range(i, j)) >= min(SURGE, fullest / 4)]
+        i, j = max(stretches, key=lambda s: (sum(held[slice(*s)]), -s[0]), default=(0, 0))
+        kept = [k for k in range(i, j) if held[k] and (firm[k] or held[k] >= min(SURGE, fullest / 4))]
+        assert text_stretch(weights, firm) == ((kept[0], kept[-1] + 1) if kept else (i, j))
+
+
 def test_mix_targets_and_routes():
     assert share_targets({"a": 10, "b": 100}, {"a": 3, "b": 1}, 80, 2) == {"a": 20.0, "b": 60.0}
     # Documents of both sources fill the quota that the others leave, before anything is repeated.
