@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .functions.times import received_second, utc_wall_clock
-from .operators import (audits, baskets, clicks, dimensions, fraud, order_items, orders, payloads, quality, rfm, sales,
+from .operators import (audits, baskets, clicks, dimensions, fraud, journeys, order_items, orders, payloads, quality, rfm, sales,
                         serving, staging)
 from .operators.currency import convert_order_currency as _convert
 from .sources import extracts, topics
@@ -142,7 +142,7 @@ def gold_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_customer_rfm(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return rfm.gold_customer_rfm(_current(spark, source_dir), _as_of(spark, source_dir, as_of))
+    return rfm.gold_customer_rfm(_stored_orders(spark, source_dir), _as_of(spark, source_dir, as_of))
 
 
 def lake_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,11 +170,11 @@ def fct_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_recency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rfm.customer_recency(_current(spark, source_dir))
+    return rfm.customer_recency(_stored_orders(spark, source_dir))
 
 
 def fct_customer_rfm(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return rfm.fct_customer_rfm(_staged(spark, source_dir), _as_of(spark, source_dir, as_of))
+    return rfm.fct_customer_rfm(staging.stg_orders(_stored_orders(spark, source_dir)), _as_of(spark, source_dir, as_of))
 
 
 # --- fraud -----------------------------------------------------------------------
@@ -196,7 +196,7 @@ def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def velocity_alerts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return fraud.velocity_alerts(_current(spark, source_dir), _as_of(spark, source_dir, as_of))
+    return fraud.velocity_alerts(_stored_orders(spark, source_dir), _as_of(spark, source_dir, as_of))
 
 
 def fraud_alerts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -340,6 +340,27 @@ def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return clicks.session_summary(_landed_clicks(spark, source_dir))
 
 
+def _orders_with_items(spark, source_dir) -> DataFrame:
+    return orders.keyed_orders(_t(spark, source_dir, "order_feed"), keep=("items",))
+
+
+def attribute_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journeys.attribute_orders(_stored_orders(spark, source_dir), _landed_clicks(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journeys.cohort_retention(_current(spark, source_dir))
+
+
+def conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journeys.conversion_funnel(_orders_with_items(spark, source_dir), _landed_clicks(spark, source_dir),
+                                      _products(spark, source_dir))
+
+
+def abandoned_carts(spark: SparkSession, source_dir: str, window_hours: int = 24) -> DataFrame:
+    return journeys.abandoned_carts(_orders_with_items(spark, source_dir), _landed_clicks(spark, source_dir), window_hours)
+
+
 # --- buffer feed and topics -------------------------------------------------------
 
 def buffer_file_time(file_name: Column | str = "file_name") -> Column:
@@ -354,7 +375,7 @@ def silver_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _order_items(spark, source_dir) -> DataFrame:
-    return order_items.order_items(orders.keyed_orders(_t(spark, source_dir, "order_feed"), keep=("items",)))
+    return order_items.order_items(_orders_with_items(spark, source_dir))
 
 
 def product_profitability(spark: SparkSession, source_dir: str) -> DataFrame:

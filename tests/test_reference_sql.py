@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shoplake import jobs
-from shoplake.operators import (audits, baskets, clicks, dimensions, fraud, order_items, orders, quality, rfm, sales, serving,
+from shoplake.operators import (audits, baskets, clicks, dimensions, fraud, journeys, order_items, orders, quality, rfm, sales, serving,
                                 staging)
 from shoplake.sources import extracts
 
@@ -46,6 +46,10 @@ CASES = {
     "product_profitability": (jobs.product_profitability, order_items.PRODUCT_PROFITABILITY_SQL),
     "velocity_bursts": (jobs.velocity_bursts, fraud.VELOCITY_BURSTS_SQL),
     "customer_history": (jobs.customer_history, extracts.CUSTOMER_HISTORY_SQL),
+    "attribute_orders": (jobs.attribute_orders, journeys.ATTRIBUTE_ORDERS_SQL),
+    "cohort_retention": (jobs.cohort_retention, journeys.COHORT_RETENTION_SQL),
+    "conversion_funnel": (jobs.conversion_funnel, journeys.CONVERSION_FUNNEL_SQL),
+    "abandoned_carts": (jobs.abandoned_carts, journeys.ABANDONED_CARTS_SQL),
     "order_kpis": (jobs.order_kpis, serving.ORDER_KPIS_SQL),
     "top_countries": (jobs.top_countries, serving.TOP_COUNTRIES_SQL),
     "latest_orders": (jobs.latest_orders, serving.LATEST_ORDERS_SQL),
