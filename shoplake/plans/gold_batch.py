@@ -8,6 +8,7 @@ from ..operators import rfm, sales
 from ..operators.orders import add_default_column, lake_orders_typed
 from ..operators.serving import row_counts
 from ..sources.lake import read_lake_orders
+from ..sources.snapshots import newest_path, replace_table
 from . import storage
 
 GOLD_TABLES = ("gold_daily_sales", "gold_category_sales", "gold_customer_rfm")
@@ -18,6 +19,8 @@ def run_gold_batch(spark: SparkSession, keyed_orders: DataFrame, gold_root: str,
                    as_of=None) -> DataFrame:
     """Rebuild the three gold tables in full and overwrite a Parquet copy of each.
 
+    Each build is a new snapshot, so a failed one leaves the tables as they were.
+
     The keyed orders are checkpointed once and shared by the three builds.
     """
     orders = add_default_column(keyed_orders).checkpoint(eager=True)
@@ -25,9 +28,14 @@ def run_gold_batch(spark: SparkSession, keyed_orders: DataFrame, gold_root: str,
              "gold_category_sales": sales.gold_category_sales(orders),
              "gold_customer_rfm": rfm.gold_customer_rfm(orders, as_of)}
     for name, df in built.items():
-        storage.overwrite(df, f"{gold_root}/{name}")
-        storage.overwrite(spark.read.parquet(f"{gold_root}/{name}"), f"{export_root}/{name}.parquet")
-    return row_counts({name: spark.read.parquet(f"{gold_root}/{name}") for name in GOLD_TABLES})
+        replace_table(df, f"{gold_root}/{name}")
+        storage.overwrite(read_gold_table(spark, gold_root, name), f"{export_root}/{name}.parquet")
+    return row_counts({name: read_gold_table(spark, gold_root, name) for name in GOLD_TABLES})
+
+
+def read_gold_table(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
+    """A gold table as its last complete build left it."""
+    return spark.read.parquet(newest_path(spark, f"{gold_root}/{name}"))
 
 
 def run_lake_metrics(spark: SparkSession, lake_root: str, export_root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ..streaming.orders import OrderStreamPaths, keyed_orders, stream_orders_to_
 from ..sources import snapshots
 from . import storage
 from .api_load import WarehousePaths, load_api_extracts, stored_extracts
-from .gold_batch import GOLD_TABLES, run_gold_batch
+from .gold_batch import GOLD_TABLES, read_gold_table, run_gold_batch
 from .marts import MARTS, STAGING_VIEWS, build_marts
 
 
@@ -47,7 +47,7 @@ def end_to_end_refresh(spark: SparkSession, customer_records: DataFrame, product
     alerts = run_fraud_detection(spark, raw_orders, wh.table("fraud_alerts"), as_of)
     tables = stored_extracts(spark, wh)
     tables["raw_orders"] = raw_orders
-    tables.update({name: spark.read.parquet(f"{root}/gold/{name}") for name in GOLD_TABLES})
+    tables.update({name: read_gold_table(spark, f"{root}/gold", name) for name in GOLD_TABLES})
     tables.update({name: spark.table(f"analytics.{name}") for name in (*STAGING_VIEWS, *MARTS)})
     tables["fraud_alerts"] = alerts
     return row_counts(tables), spark.read.parquet(f"{root}/quality/quality_report")
