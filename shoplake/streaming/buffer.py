@@ -17,6 +17,7 @@ from ..operators.payloads import flatten_with_reasons, route_envelopes
 from ..operators.upsert import latest_per_key
 from ..schemas import ENVELOPE_LINES_SCHEMA, ORDER_COLUMNS, ORDER_FIELDS
 from ..sources.lake import read_lake_orders, write_lake_orders
+from ..sources.tables import ANY_FILE, read_file_stream
 from . import keyed_log
 from .orders import OrderStreamPaths
 
@@ -54,9 +55,9 @@ def number_text_lines(batch: DataFrame) -> DataFrame:
         "file_name", (F.col("__seq") + F.col("__shift")).cast("int").alias("line_no"), "line")
 
 
-def read_envelope_table_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
+def read_envelope_table_stream(spark: SparkSession, folder: str, file_glob: str = ANY_FILE) -> DataFrame:
     """Buffer lines kept as a (file_name, line_no, line) Parquet table, as a stream."""
-    return spark.readStream.schema(ENVELOPE_LINES_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
+    return read_file_stream(spark, ENVELOPE_LINES_SCHEMA, folder, file_glob)
 
 
 class BufferIngest:

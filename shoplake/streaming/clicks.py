@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.clicks import land_click_events
 from ..schemas import CLICK_FEED_SCHEMA
+from ..sources.tables import ANY_FILE, path_exists, read_file_stream
 
 
-def read_click_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
+def read_click_feed_stream(spark: SparkSession, folder: str, file_glob: str = ANY_FILE,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(CLICK_FEED_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    """The click topic as a file stream; ``file_glob`` names files, or folders of part files."""
+    return read_file_stream(spark, CLICK_FEED_SCHEMA, folder, file_glob, max_files_per_trigger)
 
 
 def stream_click_lake(spark: SparkSession, clicks: DataFrame, lake_root: str, checkpoint: str) -> None:
@@ -30,6 +29,9 @@ def stream_click_lake(spark: SparkSession, clicks: DataFrame, lake_root: str, ch
 
 
 def read_click_lake(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Every landed click; a lake never written to has no rows."""
+    if not path_exists(spark, lake_root):
+        return land_click_events(spark.createDataFrame([], CLICK_FEED_SCHEMA))
     lake = spark.read.parquet(lake_root)
     cols = [c for c in lake.columns if c not in ("event_date", "batch_id")]
     return lake.select(*cols, F.col("event_date").cast("date").alias("event_date"))

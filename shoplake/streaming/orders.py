@@ -20,6 +20,7 @@ from ..operators.orders import add_default_column, to_lake_rows, with_landing_fi
 from ..operators.upsert import latest_per_key
 from ..schemas import ALERT_COLUMNS, ORDER_COLUMNS, ORDER_FEED_SCHEMA, ORDER_FIELDS
 from ..sources.lake import read_lake_orders, write_lake_orders
+from ..sources.tables import ANY_FILE, read_file_stream
 from . import keyed_log
 from .customer_state import CustomerState
 
@@ -55,13 +56,13 @@ class OrderStreamPaths:
         return f"{self.root}/checkpoints/orders"
 
 
-def read_order_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
+def read_order_feed_stream(spark: SparkSession, folder: str, file_glob: str = ANY_FILE,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """The order topic as a file stream of order feed Parquet files, from the earliest file."""
-    reader = spark.readStream.schema(ORDER_FEED_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    """The order topic as a file stream of order feed Parquet files, from the earliest file.
+
+    ``file_glob`` names files, or folders of part files.
+    """
+    return read_file_stream(spark, ORDER_FEED_SCHEMA, folder, file_glob, max_files_per_trigger)
 
 
 ARRIVAL_ORDER = ("message_id",)

@@ -6,7 +6,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from shoplake import jobs
 from shoplake.operators import fraud, orders
+from shoplake.operators.clicks import land_click_events
 from shoplake.operators.payloads import flatten_order_payloads, route_envelopes
 from shoplake.sources.buffer import envelope_lines, write_event_buffer
 from shoplake.sources.lake import read_lake_orders
@@ -52,6 +54,19 @@ def test_order_stream_equals_batch_after_restart(spark):
     assert _rows(quarantined(spark, paths)) == _rows(orders.order_rejects(feed))
 
 
+def test_streams_read_tables_of_several_part_files(spark):
+    root = tempfile.mkdtemp(prefix="parts-", dir="/tmp")
+    names = ("order_feed", "order_corrections", "click_feed", "envelope_lines")
+    tables = {n: read_table(spark, data_dir("sf0.001"), n) for n in names}
+    for name, table in tables.items():
+        table.repartition(3).write.parquet(f"{root}/{name}.parquet")
+    clicks = jobs.land_click_stream(spark, root)
+    assert clicks.count() > 0 and _rows(clicks) == _rows(land_click_events(tables["click_feed"]))
+    assert _rows(jobs.stream_orders_to_lake(spark, root)) == _rows(orders.current_orders(tables["order_feed"]))
+    for job in (jobs.ingest_event_buffer, jobs.stream_fraud_alerts_corrections):
+        assert _rows(job(spark, root)) == _rows(job(spark, data_dir("sf0.001")))
+
+
 def test_retried_batch_leaves_outputs_unchanged(spark):
     feed = read_table(spark, data_dir("sf0.001"), "order_feed")
     paths = OrderStreamPaths(tempfile.mkdtemp(prefix="retry-", dir="/tmp"))
