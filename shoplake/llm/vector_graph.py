@@ -13,6 +13,8 @@ double precision.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -26,6 +28,8 @@ SHARD = 65_536
 BLOCK = 8_192
 LINKS = 24
 _CANDIDATES = 48
+# Vectors to a cell, about, and the nearest cells that each vector is a candidate in.
+_CELL, _CELLS = 512, 4
 _BEAM = 16
 _AUDITED = 64
 RECALL = 0.98
@@ -36,7 +40,7 @@ _SLACK = 1e-4
 def build_layers(vectors: np.ndarray, seed: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
     """(members, links) from the widest layer to the narrowest; links are rows of members, -1 for none.
 
-    A shard is small, so the candidates for links are its true nearest vectors.
+    The candidates for links are the nearest vectors of a few cells around each one.
     """
     order, layers, size = np.random.default_rng(seed).permutation(len(vectors)), [], len(vectors)
     while True:
@@ -47,19 +51,42 @@ def build_layers(vectors: np.ndarray, seed: int = 0) -> list[tuple[np.ndarray, n
         size = max(1, size // 16)
 
 
+def _cells(points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows, candidates): each point once as a row, with the points around it, itself included.
+
+    The first points, which come in random order, are the middles of the cells.
+    """
+    n = len(points)
+    count = n // _CELL
+    if count <= 2 * _CELLS:
+        yield np.arange(n), np.arange(n)
+        return
+    nearest = np.empty((n, _CELLS), np.int32)
+    for at in range(0, n, 4096):
+        near = points[at:at + 4096] @ points[:count].T
+        top = np.argpartition(-near, _CELLS - 1, 1)[:, :_CELLS]
+        nearest[at:at + 4096] = np.take_along_axis(top, np.argsort(-np.take_along_axis(near, top, 1), 1), 1)
+    by_home, by_cell = np.argsort(nearest[:, 0], kind="stable"), np.argsort(nearest.ravel(), kind="stable")
+    homes, cells = nearest[by_home, 0], nearest.ravel()[by_cell]
+    for cell in range(count):
+        rows = by_home[slice(*np.searchsorted(homes, [cell, cell + 1]))]
+        if len(rows):
+            yield rows, by_cell[slice(*np.searchsorted(cells, [cell, cell + 1]))] // _CELLS
+
+
 def _link(points: np.ndarray) -> np.ndarray:
     """Links of each point to near points that are nearer to it than to one another, and back."""
-    n, width = len(points), min(_CANDIDATES, len(points) - 1)
+    n = len(points)
     chosen = np.full((n, LINKS), -1, np.int32)
-    if not width:
-        return chosen
-    for at in range(0, n, 256):
-        rows = np.arange(at, min(n, at + 256))
-        near = points[rows] @ points.T
-        near[np.arange(len(rows)), rows] = -2
+    for rows, around in ((rows[at:at + 256], around) for rows, around in _cells(points) for at in range(0, len(rows), 256)):
+        width = min(_CANDIDATES, len(around) - 1)
+        if not width:
+            continue
+        near = points[rows] @ points[around].T
+        near[np.arange(len(rows)), np.searchsorted(around, rows)] = -2
         top = np.argpartition(-near, width - 1, 1)[:, :width]
         top = np.take_along_axis(top, np.argsort(-np.take_along_axis(near, top, 1), 1), 1)
-        own = np.take_along_axis(near, top, 1)
+        own, top = np.take_along_axis(near, top, 1), around[top]
         among = np.einsum("bid,bjd->bij", points[top], points[top], optimize=True)
         kept = np.zeros(top.shape, bool)
         for j in range(width):

@@ -13,7 +13,7 @@ from shoplake.llm import byte_bpe, html_text, language, mixing, toxicity, url_ru
 from shoplake.llm.components import connected_components
 from shoplake.llm.simhash import fingerprint, fingerprint_links, simhash_groups
 from shoplake.llm.tool_calls import link_tool_calls
-from shoplake.llm.vector_graph import embedding_links
+from shoplake.llm.vector_graph import build_layers, embedding_links
 
 DOCUMENTS = "doc_id long, text string, id string, fingerprint string, component string"
 
@@ -89,6 +89,22 @@ def test_embedding_links_equal_brute_force(spark):
     assert embedding_links(frame.limit(0)).count() == 0
 
 
+def test_graphs_link_near_vectors_without_comparing_all():
+    import tracemalloc
+    random = np.random.default_rng(3)
+    middles = np.repeat(random.normal(size=(4096, 16)), 4, 0)
+    vectors = middles + random.normal(scale=0.02, size=middles.shape)
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    tracemalloc.start()
+    members, links = build_layers(vectors)[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # One block of 256 vectors against all others would take as much for its cosines and their order.
+    assert peak < 256 * len(vectors) * (4 + 8)
+    same = (members[links] // 4 == members[:, None] // 4) & (links >= 0)
+    assert (same.sum(1) > 0).mean() > 0.99
+
+
 def test_mix_comes_near_its_quotas(spark):
     rows = [(i, 1 + i * 7 % 50, ["a"] if i % 3 else [None]) for i in range(900)] + [(5000, 0, None)]
     documents = spark.createDataFrame(rows, "id long, size long, sources array<string>")
