@@ -130,7 +130,10 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
     """Runs of all texts.  Of those that are equal within a batch, all but the first are marked as copies.
 
     Copies are decided, so they get a gram of their own, which spreads them over the tasks.
+    ``place`` holds start, windows and the mark in one number, since there are many runs to shuffle.
     """
+    width = length.bit_length()
+
     def start():
         def compute(rows):
             grams, contents, docs, starts, windows = [], [], [], [], []
@@ -144,16 +147,16 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
                     starts.append(start)
                     windows.append(count)
             if not grams:
-                return {n: [] for n in ("gram", "content", "doc", "start", "windows", "copy")}
+                return {n: [] for n in ("gram", "content", "doc", "place")}
             gram, doc, start, count = map(np.concatenate, (grams, docs, starts, windows))
             content = np.array(contents, np.uint64).view(np.int64)
             order = np.argsort(content, kind="stable")
             copy = np.zeros(len(order), bool)
             copy[order[1:]] = (content[order[1:]] == content[order[:-1]]) & (gram[order[1:]] == gram[order[:-1]])
             gram = np.where(copy, gram ^ (doc * 1_000_003 + start) * 0x2545F4914F6CDD1D, gram)
-            return {"gram": gram, "content": content, "doc": doc, "start": start, "windows": count, "copy": copy}
+            return {"gram": gram, "content": content, "doc": doc, "place": (start << width | count) << 1 | copy}
         return compute
-    return map_batches(texts, start, "gram long, content long, doc long, start long, windows long, copy boolean")
+    return map_batches(texts, start, "gram long, content long, doc long, place long")
 
 
 def _numbered(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -178,11 +181,14 @@ def remove_repeated_text(documents: DataFrame, length: int = 100, id_column: str
     """
     texts = _numbered(documents, id_column, text_column)
     of_gram = Window.partitionBy("gram")
-    places = of_gram.orderBy("content", "doc", "start")
+    places = of_gram.orderBy("content", "doc", "place")
+    width, place = length.bit_length(), F.col("place")
     runs = (_runs(texts.select("doc", "text"), length)
-            .withColumn("copy", F.col("copy") | F.col("content").eqNullSafe(F.lag("content").over(places)))
+            .withColumn("copy", (place % 2 == 1) | F.col("content").eqNullSafe(F.lag("content").over(places)))
             .withColumn("distinct", F.sum((~F.col("copy")).cast("int")).over(of_gram)))
-    found = stored(runs.filter("copy or distinct > 1").drop("content"), "repeated_runs")
+    found = stored(runs.filter("copy or distinct > 1").select(
+        "gram", "doc", F.shiftright(place, width + 1).alias("start"),
+        F.shiftright(place, 1).bitwiseAND((1 << width) - 1).alias("windows"), "copy", "distinct"), "repeated_runs", "zstd")
     ends = F.col("start") + F.col("windows") + (length - 1)
     copies = found.filter("copy").select("doc", "start", ends.alias("end"))
     wanted = found.filter("not copy").groupBy("doc").agg(

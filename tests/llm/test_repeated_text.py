@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from shoplake.llm.repeated_text import maximal_repeats, merged, remove_repeated_text
+from shoplake.llm.repeated_text import _runs, maximal_repeats, merged, remove_repeated_text
 
 
 def _plain(rows, length):
@@ -55,6 +55,19 @@ def test_repeated_and_null_ids(spark):
     assert remove_repeated_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_a_run_travels_as_four_numbers(spark):
+    text = bytes(random.Random(4).choices(b"abcdefgh", k=500))
+    runs = _runs(spark.createDataFrame([(7, text), (9, text)], "doc long, text binary").coalesce(1), 100)
+    assert [kind for _, kind in runs.dtypes] == ["bigint"] * 4
+    places = {7: [], 9: []}
+    for r in runs.collect():
+        places[r.doc].append((r.place >> 8, r.place >> 1 & 127, r.place & 1))
+    for doc, copy in ((7, 0), (9, 1)):
+        found = sorted(places[doc])
+        assert sum(windows for _, windows, _ in found) == 401 and {c for *_, c in found} == {copy}
+        assert all(a + windows == b for (a, windows, _), (b, *_) in zip(found, found[1:]))
+
+
 def test_maximal_repeats_list_all_places():
     """'banana' twice: 'anana' and 'nana' always follow the same byte, so only 'banana', 'ana' and 'a' are maximal."""
     runs = [(b"banana", 6), (b"xbanana", 7)]
