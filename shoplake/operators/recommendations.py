@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window, functions as F
 
 # What counts how much as a sign of interest; the weight of views grows slower than their number.
 BOUGHT, CLICKED = 4.0, 1.0
 # Gives products without any buyer a place in the model.
 _NOBODY = 0
+# Customers and products whose scores are worked out together, 16 MB of them at most.
+_USERS, _ITEMS = 1024, 4096
 
 
 def recommend_products(purchases: DataFrame, clicks: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
@@ -16,11 +22,10 @@ def recommend_products(purchases: DataFrame, clicks: DataFrame, products: DataFr
 
     Purchases and clicks have customer_id and product_id, repeats included.
     Each customer and product gets a short vector, fitted so that products of
-    interest score high (implicit alternating least squares).  Customers are
-    served in groups by how much they bought, so that enough is left for each
-    once those products are taken out.
+    interest score high (implicit alternating least squares).  Blocks of
+    customers then meet blocks of products, and what a customer bought is
+    taken out before its best products are picked.
     """
-    spark = purchases.sparkSession
     wares = _numbered(products.select("product_id").distinct(), "product_id", "item")
     signs = purchases.select("customer_id", "product_id", F.lit(BOUGHT).alias("weight"), F.lit(1).alias("bought")).unionByName(
         clicks.select("customer_id", "product_id", F.lit(CLICKED).alias("weight"), F.lit(0).alias("bought")))
@@ -33,16 +38,7 @@ def recommend_products(purchases: DataFrame, clicks: DataFrame, products: DataFr
     model = ALS(rank=16, maxIter=8, regParam=0.1, alpha=10.0, implicitPrefs=True, userCol="user", itemCol="item",
                 ratingCol="weight", seed=7).fit(known.select("user", "item", "weight").unionByName(everything))
 
-    bought = known.groupBy("user").agg(F.sum("bought").alias("n"))
-    group = F.ceil(F.log2(F.col("n") + 1)).cast("int")
-    found = None
-    for (size,) in bought.select(group.alias("size")).distinct().orderBy("size").collect():
-        best = model.recommendForUserSubset(bought.filter(group == size), count + 2 ** size - 1)
-        rows = best.select("user", F.inline("recommendations")).select("user", "item", F.col("rating").cast("double").alias("score"))
-        found = rows if found is None else found.unionByName(rows)
-    if found is None:
-        found = spark.createDataFrame([], "user int, item int, score double")
-    found = found.join(known.filter("bought = 1"), ["user", "item"], "left_anti")
+    found = _best_unbought(model, known, count)
     # Customers who were only interested in products that are gone get what most others bought.
     buyers = known.groupBy("item").agg(F.sum("bought").alias("buyers"))
     popular = wares.join(buyers, "item", "left").select("item", F.coalesce("buyers", F.lit(0)).cast("double").alias("score"))
@@ -55,6 +51,47 @@ def recommend_products(purchases: DataFrame, clicks: DataFrame, products: DataFr
                  .join(customers, "user").join(wares, "item").select("customer_id", "rank", "product_id", "score"))
 
 
+def _best_unbought(model: ALSModel, known: DataFrame, count: int) -> DataFrame:
+    """(user, item, score): the best items that each user in ``known`` has not bought, ``count`` from each block of items."""
+    taken = known.groupBy("user").agg(F.collect_list(F.when(F.col("bought") == 1, F.col("item"))).alias("taken"))
+    users = (taken.join(model.userFactors.withColumnRenamed("id", "user"), "user")
+                  .groupBy(F.floor(F.col("user") / _USERS).alias("block"))
+                  .agg(F.collect_list(F.struct("user", "features", "taken")).alias("users")))
+    items = (model.itemFactors.groupBy(F.floor(F.col("id") / _ITEMS).alias("block"))
+                  .agg(F.sort_array(F.collect_list(F.struct("id", "features"))).alias("items")))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some_users, some_items in zip(batch["users"], batch["items"]):
+                user, item = some_users.values, some_items.values
+                user_ids, item_ids = user.field("user").to_numpy(), item.field("id").to_numpy()
+                scores = _vectors(user.field("features")) @ _vectors(item.field("features")).T
+                bought = user.field("taken")
+                rows, gone = np.repeat(np.arange(len(user)), bought.value_lengths().to_numpy()), bought.flatten().to_numpy()
+                at = np.searchsorted(item_ids, gone).clip(max=len(item_ids) - 1)
+                here = item_ids[at] == gone
+                scores[rows[here], at[here]] = -np.inf
+                rows, columns = _highest(scores, count)
+                yield pa.RecordBatch.from_arrays([pa.array(user_ids[rows]), pa.array(item_ids[columns]),
+                                                  pa.array(scores[rows, columns].astype(float))], ["user", "item", "score"])
+
+    return users.select("users").crossJoin(items.select("items")).mapInArrow(score, "user int, item int, score double")
+
+
+def _vectors(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``count`` highest finite scores of each row; of equal ones the first."""
+    if count < scores.shape[1]:
+        least = np.partition(scores, -count, axis=1)[:, -count, None]
+        above, equal = scores > least, scores == least
+        missing = count - above.sum(1, keepdims=True)
+        return np.nonzero((above | equal & (equal.cumsum(1) <= missing)) & (scores > -np.inf))
+    return np.nonzero(scores > -np.inf)
+
+
 def _numbered(values: DataFrame, column: str, name: str) -> DataFrame:
     """Number the distinct ``values`` from 1 in their order, without bringing them together in one task."""
     parts = values.orderBy(column).withColumn("__part", F.spark_partition_id()).checkpoint()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake import jobs
-from shoplake.operators import orders
+from shoplake.operators import orders, recommendations
 from shoplake.operators.fraud_risk import score_fraud_risk
 from shoplake.operators.recommendations import recommend_products
 from shoplake.sources.tables import read_table
@@ -75,3 +75,24 @@ def test_customers_of_dropped_products_get_popular_ones(spark):
         got[r.customer_id].add(r.product_id)
     assert got["ANN"] == {"C", "D"} and {"A", "B"} <= got["BEN"] and len(got["BEN"]) == 3
     assert recommend_products(bought.limit(0), bought.limit(0), products).count() == 0
+
+
+def test_customers_meet_products_once_whatever_they_bought(spark, monkeypatch):
+    # Customer n bought the first n products and looked at a later one.
+    bought = spark.createDataFrame([(f"C{n}", f"P{i}") for n in range(1, 8) for i in range(n)], "customer_id string, product_id string")
+    seen = spark.createDataFrame([(f"C{n}", f"P{n + n % 3}") for n in range(1, 8)], "customer_id string, product_id string")
+    products = spark.createDataFrame([(f"P{i}",) for i in range(10)], "product_id string")
+
+    def best():
+        found = recommend_products(bought, seen, products, count=4)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("CartesianProduct") + plan.count("BroadcastNestedLoopJoin") == 1
+        return {(r.customer_id, r.rank): r.product_id for r in found.collect()}
+
+    whole = best()
+    for n in range(1, 8):
+        names = {p for (c, _), p in whole.items() if c == f"C{n}"}
+        assert len(names) == min(4, 10 - n) and not names & {f"P{i}" for i in range(n)}
+    monkeypatch.setattr(recommendations, "_USERS", 2)
+    monkeypatch.setattr(recommendations, "_ITEMS", 3)
+    assert best() == whole
